@@ -29,6 +29,7 @@ from pyspark.sql.window import Window
 
 from invrecon.functions.score import score_matrix
 from invrecon.functions.text import series
+from invrecon.session import ship_package
 
 BROADCAST_TYPES = 2_000_000   # largest catalog broadcast to executors
 LABEL_CHUNK = 256             # labels scored together in one numpy block
@@ -107,6 +108,7 @@ def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None)
     ``(id, model, target)``. Returns :data:`CANDIDATE_SCHEMA` rows.
     """
     spark = labels.sparkSession
+    ship_package(spark)
     labels = labels.select("label").where(F.col("label").isNotNull())
     n_types = catalog.count()
     if n_types <= BROADCAST_TYPES:
@@ -244,3 +246,49 @@ def apply_rank_choices(choices: DataFrame, ranked: DataFrame, max_rank: int) ->
              .when(r == 99, "create").otherwise("pending"))
     return joined.select("label", F.col("value").alias("choice"), state.alias("state"),
                          F.when(state == "mapped", F.col("_picked")).alias("device_type_id"))
+
+
+# ------------------------------------------------------------------ blocked search
+
+def _ngrams(col: Column, n: int) -> Column:
+    """Distinct character n-grams of a string (the whole string when shorter than n)."""
+    length = F.length(col)
+    starts = F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(col, i, n)))
+
+
+PAIR_SCHEMA = T.StructType([
+    T.StructField("label", T.StringType()),
+    T.StructField("device_type_id", T.LongType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+])
+
+
+def blocked_candidates(labels: DataFrame, catalog: DataFrame, k: int = 10, n: int = 3) -> DataFrame:
+    """Approximate top-k per label, scoring only types that share a character n-gram.
+
+    Blocking is an equi-join on n-grams, so the work grows with the number of
+    sharing pairs rather than labels x catalog. A type sharing no n-gram with
+    the label is never a candidate, which is where the result may differ from
+    the exhaustive ranking.
+    """
+    from invrecon.functions.score import score_pairs
+    ship_package(labels.sparkSession)
+    lab = labels.select("label").where(F.length("label") > 0)
+    lab_grams = lab.select("label", F.explode(_ngrams(F.col("label"), n)).alias("_g"))
+    cat = catalog.where(F.length("target") > 0)
+    cat_grams = cat.select(F.col("id").alias("device_type_id"), "model", "target",
+                           F.explode(_ngrams(F.col("target"), n)).alias("_g"))
+    pairs = lab_grams.join(cat_grams, "_g").drop("_g").dropDuplicates(["label", "device_type_id"])
+
+    def score_batches(batches):
+        for pdf in batches:
+            scores = score_pairs(pdf["label"].tolist(), pdf["target"].tolist())
+            yield pd.DataFrame({"label": pdf["label"], "device_type_id": pdf["device_type_id"],
+                                "model": pdf["model"], "score": scores.astype(np.int32)})
+
+    scored = pairs.mapInPandas(score_batches, PAIR_SCHEMA)
+    w = Window.partitionBy("label").orderBy(F.desc("score"), "model", "device_type_id")
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("label", "rank", "device_type_id", "score"))

@@ -287,3 +287,25 @@ def publish_catalog_version(spark: SparkSession, root: str) -> DataFrame:
     counts = [published.table(n).count() if n != "model_mappings" else None for n, _, _ in rows]
     return spark.createDataFrame([(n, k, c, p) for (n, k, p), c in zip(rows, counts)],
                                  "table_name string, layers int, row_count bigint, version string")
+
+
+def apply_review_choices(spark: SparkSession, root: str) -> DataFrame:
+    """People's rank choices on sheet labels turned into matches (ranks 1 to 15)."""
+    from invrecon.sources.store import MAX_RANK
+    choices = models.rank_choices(read_table(spark, root, "review_decisions"))
+    sheet_labels = reconcile.distinct_values(_lines(spark, root), "device_type", "label")
+    catalog = matching.catalog_targets(read_table(spark, root, "device_types"), "part_number")
+    to_score = choices.where(F.col("value_id").between(1, MAX_RANK["csv"])).select("label") \
+        .join(sheet_labels, "label", "left_semi")
+    ranked = matching.rank_candidates(to_score, catalog, k=MAX_RANK["csv"])
+    return matching.apply_rank_choices(choices, ranked, MAX_RANK["csv"])
+
+
+def read_mapping_store(spark: SparkSession, root: str) -> DataFrame:
+    from invrecon.sources.store import standing_matches
+    return standing_matches(read_table(spark, root, "model_mappings"))
+
+
+def read_review_decisions(spark: SparkSession, root: str) -> DataFrame:
+    from invrecon.sources.store import decision_states
+    return decision_states(read_table(spark, root, "review_decisions"))
