@@ -12,8 +12,8 @@ Every sheet line gets exactly one outcome, the first that applies:
 "First" per key is found with a partially aggregated minimum of
 ``(source_file, line_no)`` per key, so a hot key is combined map-side instead
 of being sorted in one task; exact re-landed copies of the winning line are
-told apart by a window over ``(source_file, line_no)``, which only ever holds
-the copies of one line.
+told apart by a window over ``(name, site, source_file, line_no)``, which only
+ever holds the copies of one line.
 """
 
 from __future__ import annotations
@@ -90,8 +90,9 @@ def line_outcomes(catalog: Catalog, sheet_raw: DataFrame, store: DataFrame,
     candidates = df.where(F.col("_stage").isNull())
     firsts = (candidates.groupBy("name", "site")
               .agg(F.min(F.struct("source_file", "line_no")).alias("_first")))
-    copies = Window.partitionBy("source_file", "line_no").orderBy(
-        "name", "site", "location", "label", "management_ip", "serial", "area_room")
+    copies = Window.partitionBy(F.col("_stage").isNull(), "name", "site", "source_file",
+                                "line_no").orderBy("location", "label", "management_ip", "serial",
+                                                   "area_room")
     df = (df.join(firsts, ["name", "site"], "left")
           .withColumn("_copy", F.row_number().over(copies)))
     is_first = ((F.col("_first.source_file") == F.col("source_file"))

@@ -82,6 +82,7 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
           .option("nullValue", "\u0000").option("emptyValue", "")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     present = set(df.columns)
     cols = [(F.col(f"`{h}`") if h in present else F.lit(None).cast(T.StringType())).alias(h)
@@ -100,4 +101,5 @@ def write_sheet_csv(lines: DataFrame, path: str) -> None:
     """Write sheet lines as CSV files with the sheet's own header (for landing and tests)."""
     (lines.select(*[h for h, _ in SHEET_COLUMNS])
      .write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", True).option("nullValue", "").option("emptyValue", "").csv(path))
