@@ -93,6 +93,19 @@ def _rank_block(labels: list, ids: np.ndarray, models: np.ndarray, targets: np.n
     return pd.concat(frames, ignore_index=True)
 
 
+def spread(labels: DataFrame) -> DataFrame:
+    """Hash-spread distinct labels over the shuffle partitions before scoring.
+
+    Scoring costs labels x catalog, far more than the label rows weigh, so the
+    partitions are fixed by number: adaptive execution would otherwise merge the
+    small label shuffle into one or two partitions and score them in one task.
+    The partitioning expression differs from the label aggregation's own, so
+    the optimizer keeps this exchange instead of folding it into that one.
+    """
+    n = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return labels.repartition(n, F.xxhash64("label"))
+
+
 def _sorted_catalog(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = sorted(rows, key=lambda r: (r[1], r[0]))
     ids = np.array([r[0] for r in rows], dtype=np.int64)
@@ -109,7 +122,7 @@ def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None)
     """
     spark = labels.sparkSession
     ship_package(spark)
-    labels = labels.select("label").where(F.col("label").isNotNull())
+    labels = spread(labels.select("label").where(F.col("label").isNotNull()))
     n_types = catalog.count()
     if n_types <= BROADCAST_TYPES:
         rows = catalog.select("id", "model", "target").collect()

@@ -163,21 +163,20 @@ def ap_sightings(spark: SparkSession, root: str) -> DataFrame:
 def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct model labels and AP names per controller, for sizing the scoring work.
 
-    Counted in two aggregation stages (distinct (wlc, value) pairs, then a count
-    per wlc), both partially aggregated, so the figures are exact at any size
-    and no group is ever collected in one task.
+    One scan of the parsed elements yields (wlc, kind, value) rows; they are
+    counted in two aggregation stages (distinct triples, then a count per wlc),
+    both partially aggregated, so the figures are exact at any size and no
+    group is ever collected in one task.
     """
     recs = ap_source.records(_replies(spark, root))
-
-    def per_wlc(column: str, alias: str) -> DataFrame:
-        pairs = recs.where(F.col(column).isNotNull()).select("wlc", column).distinct()
-        return pairs.groupBy("wlc").agg(F.count(F.lit(1)).cast("double").alias(alias))
-
-    wlcs = recs.select("wlc").distinct()
-    return (wlcs.join(per_wlc("model", "n_labels"), "wlc", "left")
-            .join(per_wlc("ap_name", "n_aps"), "wlc", "left")
-            .select("wlc", F.coalesce("n_labels", F.lit(0.0)).alias("n_labels"),
-                    F.coalesce("n_aps", F.lit(0.0)).alias("n_aps")))
+    values = recs.select("wlc", F.explode(F.array(
+        F.struct(F.lit("label").alias("kind"), F.col("model").alias("value")),
+        F.struct(F.lit("ap").alias("kind"), F.col("ap_name").alias("value")))).alias("_v"))
+    pairs = values.select("wlc", "_v.kind", "_v.value").distinct()
+    present = F.col("value").isNotNull()
+    return pairs.groupBy("wlc").agg(
+        F.count_if(present & (F.col("kind") == "label")).cast("double").alias("n_labels"),
+        F.count_if(present & (F.col("kind") == "ap")).cast("double").alias("n_aps"))
 
 
 # ------------------------------------------------------------------ model resolution

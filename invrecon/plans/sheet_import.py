@@ -10,10 +10,10 @@ Every sheet line gets exactly one outcome, the first that applies:
 6. ``created``
 
 "First" per key is found with a partially aggregated minimum of
-``(source_file, line_no)`` per key, so a hot key is combined map-side instead
-of being sorted in one task; exact re-landed copies of the winning line are
-told apart by a window over ``(name, site, source_file, line_no)``, which only
-ever holds the copies of one line.
+``(source_file, line_no, row id)`` per key, so a hot key is combined map-side
+instead of being sorted in one task. The row id is taken at the scan and
+written with the staged lines, which tells exact re-landed copies of the
+winning line apart without grouping the copies anywhere.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from invrecon.functions.ids import check_new_ids, stable_id
 from invrecon.operators import merge
 from invrecon.operators.reconcile import site_ids
 from invrecon.plans import models
+from invrecon.session import materialize
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import sheet as sheet_source
 from invrecon.sources.catalog import Catalog
@@ -59,7 +59,7 @@ def line_outcomes(catalog: Catalog, sheet_raw: DataFrame, store: DataFrame,
     """Per-line outcomes and the label resolution they used."""
     clean = sheet_source.clean_lines(sheet_raw)
     lines = clean.select(
-        "source_file", "line_no", "is_comment",
+        "source_file", "line_no", "is_comment", F.monotonically_increasing_id().alias("_uid"),
         F.lower("name").alias("name"), "management_ip",
         F.col("device_type").alias("label"),
         F.coalesce("serial_number", F.lit("")).alias("serial"),
@@ -87,16 +87,14 @@ def line_outcomes(catalog: Catalog, sheet_raw: DataFrame, store: DataFrame,
              .when(F.col("_exists"), "skipped_existing"))
     df = df.withColumn("_stage", stage).withColumn("_reason", reject_reason)
 
-    candidates = df.where(F.col("_stage").isNull())
-    firsts = (candidates.groupBy("name", "site")
-              .agg(F.min(F.struct("source_file", "line_no")).alias("_first")))
-    copies = Window.partitionBy(F.col("_stage").isNull(), "name", "site", "source_file",
-                                "line_no").orderBy("location", "label", "management_ip", "serial",
-                                                   "area_room")
-    df = (df.join(firsts, ["name", "site"], "left")
-          .withColumn("_copy", F.row_number().over(copies)))
-    is_first = ((F.col("_first.source_file") == F.col("source_file"))
-                & (F.col("_first.line_no") == F.col("line_no")) & (F.col("_copy") == 1))
+    # Written once: both the first-per-key aggregate and the per-line result
+    # read these rows, so the joins above run once.
+    df = materialize(df)
+    first_of = F.struct("source_file", "line_no", "_uid")
+    firsts = (df.where(F.col("_stage").isNull()).groupBy("name", "site")
+              .agg(F.min(first_of).alias("_first")))
+    df = df.join(firsts, ["name", "site"], "left")
+    is_first = F.coalesce(F.col("_first") == first_of, F.lit(False))
     outcome = F.coalesce(F.col("_stage"), F.when(is_first, "created").otherwise("skipped_duplicate"))
     reason = (F.when(outcome == "rejected", F.col("_reason"))
               .when(outcome == "needs_review", F.lit("DeviceType")))
