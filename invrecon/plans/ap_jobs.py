@@ -101,10 +101,10 @@ def ensure_sites_ap(spark: SparkSession, root: str) -> DataFrame:
     return new.select("name", "slug", "status", "rejected")
 
 
-def _plan(spark: SparkSession, root: str):
+def _plan(spark: SparkSession, root: str, eager: bool = False):
     catalog = catalog_source.load(spark, root)
     run = ap_import.plan(catalog, _replies(spark, root), read_table(spark, root, "model_mappings"),
-                         read_table(spark, root, "review_decisions"))
+                         read_table(spark, root, "review_decisions"), eager)
     return catalog, run
 
 
@@ -118,9 +118,8 @@ IMPORT_COLUMNS = ["wlc", "ap_name", "outcome", "reason", "device_type_id", "site
 
 def import_access_points(spark: SparkSession, root: str) -> DataFrame:
     """Run the AP import into a new catalog version; one outcome per (wlc, name)."""
-    catalog, run = _plan(spark, root)
+    catalog, run = _plan(spark, root, eager=True)
     store = read_table(spark, root, "model_mappings")
-    run.reports = run.reports.checkpoint()
     tables = ap_import.inserts(run, catalog)
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types, "ap",
                                                      states=("auto",))
