@@ -31,7 +31,7 @@ from invrecon.functions.score import score_matrix
 from invrecon.functions.text import series
 from invrecon.session import ship_package
 
-BROADCAST_TYPES = 2_000_000   # largest catalog broadcast to executors
+BROADCAST_TYPES = 200_000     # largest catalog (rows) broadcast to executors
 LABEL_CHUNK = 256             # labels scored together in one numpy block
 BLOCK_TYPES = 200_000         # catalog rows per block beyond the broadcast bound
 BLOCK_LABELS = 20_000         # labels per block beyond the broadcast bound

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from invrecon.operators.ordering import ordinal
 
 AP_ROLE_SLUG = "wireless-access-point"
 
@@ -19,12 +20,8 @@ def distinct_values(rows: DataFrame, column: str, alias: str | None = None) -> D
 
 
 def sorted_positions(values: DataFrame, column: str) -> DataFrame:
-    """1-based position of each distinct value in ascending binary order.
-
-    ``values`` is a distinct set of a bounded dimension (site names), so one
-    ordered window over it is small.
-    """
-    return values.withColumn("pos", F.row_number().over(Window.orderBy(column)).cast("int"))
+    """1-based position of each distinct value in ascending binary order."""
+    return ordinal(values, [column], "pos").withColumn("pos", F.col("pos").cast("int"))
 
 
 def distinct_site_locations(lines: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from invrecon.operators import matching
+from invrecon.operators.ordering import ordinal
+from invrecon.session import materialize
 from invrecon.sources import ap as ap_source
 from invrecon.sources import controller as ctl_source
 from invrecon.sources import sheet as sheet_source
@@ -68,7 +69,7 @@ def rank_choices(decisions: DataFrame) -> DataFrame:
 def resolve(labels: DataFrame, store: DataFrame, device_types: DataFrame,
             decisions: DataFrame, feed: str) -> DataFrame:
     """One row per label: label, state, device_type_id, n_rows (plus matched_value)."""
-    base = stored_or_auto(labels, store, device_types, feed).cache()
+    base = materialize(stored_or_auto(labels, store, device_types, feed))
     open_labels = base.where(F.col("state").isNull()).select("label")
     max_rank = MAX_RANK[feed]
     choices = rank_choices(decisions).join(open_labels, "label", "left_semi")
@@ -91,9 +92,7 @@ def new_store_rows(resolved: DataFrame, store: DataFrame, device_types: DataFram
                    feed: str, states: tuple[str, ...] = ("auto", "chosen")) -> DataFrame:
     """Store rows for newly accepted matches not already stored for the feed.
 
-    ``seq`` continues after the largest existing seq, in label order. The new
-    labels are a bounded set (distinct labels of one run), so one ordered
-    window numbers them.
+    ``seq`` continues after the largest existing seq, in label order.
     """
     new = (resolved.where(F.col("state").isin(*states))
            .join(store.where(F.col("feed") == feed).select("label"), "label", "left_anti"))
@@ -101,11 +100,11 @@ def new_store_rows(resolved: DataFrame, store: DataFrame, device_types: DataFram
     values = device_types.select(F.col("id").alias("device_type_id"), F.col(target).alias("_val"))
     new = new.join(values, "device_type_id", "left")
     top = store.agg(F.max("seq")).first()[0] or 0
-    return new.select(
+    rows = new.select(
         F.lit(feed).alias("feed"), "label",
         F.coalesce("_val", "matched_value").alias("matched_value"),
-        "device_type_id",
-        (F.lit(top) + F.row_number().over(Window.orderBy("label"))).cast("bigint").alias("seq"))
+        "device_type_id")
+    return ordinal(rows, ["label"], "seq", start=top + 1).withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def empty_store(spark: SparkSession) -> DataFrame:

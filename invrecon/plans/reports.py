@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invrecon.operators import matching
 from invrecon.plans import ap_import, controller_import, models, sheet_import
 from invrecon.session import fresh_dir
-from invrecon.sources import ap as ap_source
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import controller as ctl_source
 from invrecon.sources import sheet as sheet_source
@@ -20,9 +20,13 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
         return read_table(spark, root, name)
 
     store, types, decisions = t("model_mappings"), t("device_types"), t("review_decisions")
+    # The AP elements are parsed once (and written once) for both the model
+    # labels and the site tags of that feed.
+    run = ap_import.plan(catalog_source.load(spark, root), t("ap_replies"), store, decisions)
+    feed_labels = {"csv": models.feed_labels("csv", sheet_raw=t("inventory_sheet")),
+                   "ap": matching.label_counts(run.records, "model")}
     parts = []
-    for feed in ("csv", "ap"):
-        labels = models.feed_labels(feed, sheet_raw=t("inventory_sheet"), ap_replies=t("ap_replies"))
+    for feed, labels in feed_labels.items():
         resolved = models.resolve(labels, store, types, decisions, feed)
         parts.append(resolved.where(F.col("state") == "pending").select(
             F.lit("model").alias("kind"), F.lit(feed).alias("feed"), F.col("label").alias("item"),
@@ -39,11 +43,9 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
                  .groupBy("device_key").agg(F.count(F.lit(1)).alias("n_blocked"))
                  .select(F.lit("location").alias("kind"), F.lit("controller").alias("feed"),
                          F.col("device_key").alias("item"), "n_blocked"))
-    catalog = catalog_source.load(spark, root)
-    run = ap_import.plan(catalog, t("ap_replies"), store, decisions)
     pending_tags = run.tags.where(F.col("state") == "pending").select(
         "wlc_site", F.col("tag").alias("site_tag_name"))
-    elements = ap_source.records(t("ap_replies")).join(pending_tags, ["wlc_site", "site_tag_name"], "left_semi")
+    elements = run.records.join(pending_tags, ["wlc_site", "site_tag_name"], "left_semi")
     parts.append(elements.groupBy("site_tag_name").agg(F.count(F.lit(1)).alias("n_blocked"))
                  .select(F.lit("site_tag").alias("kind"), F.lit("ap").alias("feed"),
                          F.col("site_tag_name").alias("item"), "n_blocked"))
