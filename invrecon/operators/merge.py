@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from invrecon.functions.ids import stable_id
 from invrecon.functions.text import slug
@@ -29,10 +28,13 @@ def _slug_checks(rows: DataFrame, taken: DataFrame, scope: list[str]) -> DataFra
     cond = [rows[c] == taken_keys[c] for c in scope] + [rows["slug"] == taken_keys["_taken"]]
     flagged = (rows.join(taken_keys, cond, "left")
                .select(rows["*"], taken_keys["_taken"].isNotNull().alias("_used")))
-    w = Window.partitionBy(*scope, "slug").orderBy("name")
-    return (flagged.withColumn("_nth", F.row_number().over(w))
-            .withColumn("rejected", (F.col("slug") == "") | F.col("_used") | (F.col("_nth") > 1))
-            .drop("_used", "_nth"))
+    # The first name per slug keeps it: a partially aggregated minimum, so a
+    # slug shared by many names is combined map-side, not gathered in one task.
+    firsts = rows.groupBy(*scope, "slug").agg(F.min("name").alias("_first"))
+    return (flagged.join(firsts, [*scope, "slug"])
+            .withColumn("rejected", (F.col("slug") == "") | F.col("_used")
+                        | (F.col("name") != F.col("_first")))
+            .drop("_used", "_first"))
 
 
 def _unique_slug(col_slug: str, col_rejected: str, *key: str) -> F.Column:

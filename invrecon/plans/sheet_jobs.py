@@ -148,19 +148,20 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return new.select("name", stable_id("sites", "name").alias("id"))
 
 
-def sync_seed_dimension(spark: SparkSession, root: str, default_maker: str = "Corvane",
-                        target_share: int = 2) -> DataFrame:
-    """Merge the declared manufacturers into a dimension holding part of them.
+def sync_seed_dimension(spark: SparkSession, root: str, default_maker: str = "Corvane") -> DataFrame:
+    """Merge the declared manufacturers into the manufacturer dimension the sheet already uses.
 
     Declared: distinct manufacturer names of device types plus the run's
-    default maker. Target: the names whose hash falls in one of
-    ``target_share`` buckets (a given subset). Returns the merged dimension.
+    default maker. Target: the makers of types whose part number a sheet line
+    names exactly (the dimension as the sheet feed has populated it so far).
+    Returns the merged dimension; running it again adds nothing.
     """
     types = read_table(spark, root, "device_types")
     declared = (types.select(F.col("manufacturer").alias("name"))
                 .unionByName(spark.createDataFrame([(default_maker,)], "name string")))
-    target = (types.select(F.col("manufacturer").alias("name")).distinct()
-              .where(F.pmod(F.xxhash64("name"), F.lit(target_share)) == 0))
+    sheet_labels = reconcile.distinct_values(_lines(spark, root), "device_type", "part_number")
+    target = (types.join(sheet_labels, "part_number", "left_semi")
+              .select(F.col("manufacturer").alias("name")).distinct())
     return merge.sync_seed_dimension(declared, target).select("name", "created")
 
 
