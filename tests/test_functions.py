@@ -11,7 +11,7 @@ from invrecon.functions.score import lcs_length, score_matrix, score_pair, score
 from invrecon.functions.text import (NA_TOKENS, device_key, host_cidr, na_to_null, series, slug,
                                      trimmed_whole_number)
 
-# Candidate lists and scores recorded from the original tool's review sheet.
+# Candidate lists and scores of a recorded model review sheet.
 GOLDEN = [
     ("C9KV-UADP-8P", [("C9KV-UADP-8P", 100), ("CDB-8P", 67), ("WS-C2960CPD-8PT", 50),
                       ("CDB-8U", 50), ("C891FW-A-K9", 45), ("C9300-48P-E", 45),
