@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from invrecon.operators import matching
 from invrecon.plans import ap_import, controller_import, models, sheet_import
-from invrecon.session import fresh_dir
+from invrecon.session import fresh_dir, materialize
+from invrecon.sinks.payloads import change_payloads, write_payloads
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import controller as ctl_source
 from invrecon.sources import sheet as sheet_source
@@ -134,24 +135,36 @@ def integrity_failures(catalog) -> DataFrame:
 
 
 def export_change_payloads(spark: SparkSession, root: str, max_records: int = 1000) -> DataFrame:
-    """Bulk create bodies for the sheet import, one JSON file set per entity.
+    """Bulk create and update bodies of all three imports, one file set per entity.
 
-    Bodies refer to new parents by natural key (site and location names) as
-    well as by id, so they can be replayed against a server that issues its
-    own ids. Returns (entity, body) and writes them under a fresh folder.
+    Each feed is planned against the same starting catalog: the spreadsheet
+    import, the controller import's second stage (with the edited sheets) and
+    the AP import. Bodies are written under a fresh folder, ordered by step so
+    parents come first, and returned as (feed, entity, action, step, id, body).
     """
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    def written(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        # Each insert table is written once, so the bodies (which join new
+        # parents to their children) do not re-plan a whole import per entity.
+        return {name: materialize(rows) for name, rows in tables.items() if name != "model_mappings"}
+
     catalog = catalog_source.load(spark, root)
-    run = sheet_import.plan(catalog, read_table(spark, root, "inventory_sheet"),
-                            read_table(spark, root, "model_mappings"))
-    tables = sheet_import.inserts(run, catalog)
+    store, decisions = t("model_mappings"), t("review_decisions")
+    sheet_run = sheet_import.plan(catalog, t("inventory_sheet"), store)
+    sheet_run.lines = materialize(sheet_run.lines)
+    ctl_run = controller_import.plan(catalog, t("controller_replies"), decisions)
+    ctl_run.records = materialize(ctl_run.records)
+    ap_run = ap_import.plan(catalog, t("ap_replies"), store, decisions, eager=True)
+    runs = [("csv", sheet_import.inserts(sheet_run, catalog)),
+            ("controller", controller_import.inserts(ctl_run, catalog)),
+            ("ap", ap_import.inserts(ap_run, catalog))]
     bodies = None
-    for entity, rows in tables.items():
-        part = rows.select(F.lit(entity).alias("entity"), F.to_json(F.struct(*rows.columns)).alias("body"))
+    for feed, tables in runs:
+        part = materialize(change_payloads(feed, written(tables), catalog))
         bodies = part if bodies is None else bodies.unionByName(part)
-    out = fresh_dir(spark, "payloads")
-    bodies = bodies.checkpoint()
-    (bodies.write.partitionBy("entity").option("maxRecordsPerFile", max_records)
-     .mode("errorifexists").text(out))
+    write_payloads(bodies, fresh_dir(spark, "payloads"), max_records)
     return bodies
 
 
