@@ -129,3 +129,41 @@ def test_blocked_search_scores_are_exact(spark, small_dir):
     types = {r.id: r.part_number for r in read_table(spark, small_dir, "device_types").collect()}
     for r in controller_jobs.blocked_candidate_search(spark, small_dir).limit(200).collect():
         assert r.score == score_pair(r.label, types[r.device_type_id])
+
+
+def test_stopped_run_leaves_nothing_visible_and_repeats_cleanly(spark, small_dir, monkeypatch):
+    from invrecon.session import fresh_dir
+    from invrecon.sinks import files
+
+    catalog = catalog_source.load(spark, small_dir)
+    store = read_table(spark, small_dir, "model_mappings")
+    sheet = read_table(spark, small_dir, "inventory_sheet")
+
+    single = fresh_dir(spark, "single") + "/versions"
+    _, lines = sheet_import.execute(spark, catalog, sheet, store, single)
+    want = Counter((r.source_file, r.line_no, r.outcome) for r in lines.collect())
+
+    stopped = fresh_dir(spark, "stopped") + "/versions"
+    real_write = files.write_text
+
+    def stop_before_complete(spark_, path, text, overwrite=False):
+        if path.endswith(catalog_source.COMPLETE):
+            raise RuntimeError("stopped")
+        real_write(spark_, path, text, overwrite)
+
+    monkeypatch.setattr(files, "write_text", stop_before_complete)
+    with pytest.raises(RuntimeError):
+        sheet_import.execute(spark, catalog, sheet, store, stopped)
+    monkeypatch.setattr(files, "write_text", real_write)
+
+    # The stopped run's tables are on disk but no reader sees them.
+    assert catalog_source.latest_complete(spark, stopped) is None
+    current = catalog_source.load_current(spark, small_dir, stopped)
+    assert current.devices.count() == catalog.devices.count()
+
+    path, lines = sheet_import.execute(spark, current, sheet, store, stopped)
+    assert Counter((r.source_file, r.line_no, r.outcome) for r in lines.collect()) == want
+    repeated = catalog_source.load_version(spark, path)
+    published = catalog_source.load_version(spark, catalog_source.latest_complete(spark, single))
+    for name in ("sites", "site_locations", "devices", "interfaces", "ip_addresses"):
+        assert repeated.table(name).count() == published.table(name).count(), name
