@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from invrecon.functions.ids import check_new_ids, stable_id
 from invrecon.functions.text import host_cidr, slug, str_pad_right, trimmed_whole_number
 from invrecon.operators import matching, merge
+from invrecon.session import materialize
 from invrecon.sources import controller as ctl_source
 from invrecon.sources.catalog import Catalog
 from invrecon.sources.store import CREATE_TYPE_ID, final_decisions
@@ -147,10 +148,17 @@ class ControllerRun:
 
 
 def plan(catalog: Catalog, replies: DataFrame, decisions: DataFrame,
-         maker: str = DEFAULT_MAKER) -> ControllerRun:
-    recs = ctl_source.switch_records(replies)
-    types = type_decisions(recs, decisions, catalog.device_types, maker)
-    roles = merge.ensure_roles(recs.select("role"), catalog.device_roles)
+         maker: str = DEFAULT_MAKER, eager: bool = False) -> ControllerRun:
+    """Decide stage 2 for every switch record without writing anything.
+
+    With ``eager``, the unwrapped records, type decisions, roles and outcomes
+    are written once as they are decided, for runs that go on to write several
+    tables from them (the replies are then de-duplicated and unwrapped once).
+    """
+    keep = materialize if eager else (lambda df: df)
+    recs = keep(ctl_source.switch_records(replies))
+    types = keep(type_decisions(recs, decisions, catalog.device_types, maker))
+    roles = keep(merge.ensure_roles(recs.select("role"), catalog.device_roles))
     located = location_decisions(recs, decisions, catalog.site_locations)
     existing = (catalog.devices.where(F.col("tenant").isNull())
                 .select(F.col("name").alias("hostname"), "site_id").distinct()
@@ -182,7 +190,7 @@ def plan(catalog: Catalog, replies: DataFrame, decisions: DataFrame,
         F.when(type_pending, F.lit(None).cast("bigint")).otherwise(F.col("device_type_id"))
         .alias("device_type_id"),
         "location_id")
-    return ControllerRun(records=out, types=types, roles=roles)
+    return ControllerRun(records=keep(out), types=types, roles=roles)
 
 
 def inserts(run: ControllerRun, catalog: Catalog, maker: str = DEFAULT_MAKER) -> dict[str, DataFrame]:

@@ -110,10 +110,10 @@ def ensure_device_types(spark: SparkSession, root: str,
         F.col("label").alias("part_number"), "exists")
 
 
-def _plan(spark: SparkSession, root: str):
+def _plan(spark: SparkSession, root: str, eager: bool = False):
     catalog = catalog_source.load(spark, root)
     run = controller_import.plan(catalog, _replies(spark, root),
-                                 read_table(spark, root, "review_decisions"))
+                                 read_table(spark, root, "review_decisions"), eager=eager)
     return catalog, run
 
 
@@ -122,8 +122,7 @@ APPLY_COLUMNS = ["reply_id", "position", "hostname", "outcome", "reason", "devic
 
 def apply_controller_import(spark: SparkSession, root: str) -> DataFrame:
     """Stage 2: write the new catalog version and log; one outcome row per switch record."""
-    catalog, run = _plan(spark, root)
-    run.records = run.records.checkpoint()
+    catalog, run = _plan(spark, root, eager=True)
     versions = fresh_dir(spark, "controller-import") + "/versions"
     path = catalog_source.publish(spark, catalog, controller_import.inserts(run, catalog), versions)
     controller_import.outcome_log(run).write.parquet(f"{path}/outcome_log")

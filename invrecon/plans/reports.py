@@ -152,10 +152,9 @@ def export_change_payloads(spark: SparkSession, root: str, max_records: int = 10
 
     catalog = catalog_source.load(spark, root)
     store, decisions = t("model_mappings"), t("review_decisions")
-    sheet_run = sheet_import.plan(catalog, t("inventory_sheet"), store)
+    sheet_run = sheet_import.plan(catalog, t("inventory_sheet"), store, eager=True)
     sheet_run.lines = materialize(sheet_run.lines)
-    ctl_run = controller_import.plan(catalog, t("controller_replies"), decisions)
-    ctl_run.records = materialize(ctl_run.records)
+    ctl_run = controller_import.plan(catalog, t("controller_replies"), decisions, eager=True)
     ap_run = ap_import.plan(catalog, t("ap_replies"), store, decisions, eager=True)
     runs = [("csv", sheet_import.inserts(sheet_run, catalog)),
             ("controller", controller_import.inserts(ctl_run, catalog)),

@@ -107,21 +107,27 @@ def line_outcomes(catalog: Catalog, sheet_raw: DataFrame, store: DataFrame,
 
 def plan(catalog: Catalog, sheet_raw: DataFrame, store: DataFrame,
          tenant: str | None = DEFAULT_TENANT, role: str = DEFAULT_ROLE,
-         defaults: dict | None = None) -> SheetRun:
-    """Decide the whole import without writing anything."""
+         defaults: dict | None = None, eager: bool = False) -> SheetRun:
+    """Decide the whole import without writing anything.
+
+    With ``eager``, the new sites, new locations and roles are written once as
+    they are decided, for runs that go on to write several tables from them.
+    """
+    keep = materialize if eager else (lambda df: df)
     spark = sheet_raw.sparkSession
     lines, labels = line_outcomes(catalog, sheet_raw, store, tenant)
     defaults = {"tenant": tenant, **(defaults or {})}
     clean = sheet_source.clean_lines(sheet_raw)
-    new_sites = merge.new_sites(clean.select(F.col("site").alias("name")), catalog.sites,
-                                SITE_STATUS, defaults)
+    new_sites = keep(merge.new_sites(clean.select(F.col("site").alias("name")), catalog.sites,
+                                     SITE_STATUS, defaults))
     all_sites = site_ids(catalog.sites).unionByName(
         new_sites.select(F.col("name").alias("site"), F.col("id").alias("site_id")))
     pairs = clean.select("site", "location").where(
         F.col("site").isNotNull() & F.col("location").isNotNull())
-    new_locations = merge.new_locations(pairs, all_sites, catalog.site_locations,
-                                        LOCATION_STATUS, tenant)
-    roles = merge.ensure_roles(spark.createDataFrame([(role,)], "role string"), catalog.device_roles)
+    new_locations = keep(merge.new_locations(pairs, all_sites, catalog.site_locations,
+                                             LOCATION_STATUS, tenant))
+    roles = keep(merge.ensure_roles(spark.createDataFrame([(role,)], "role string"),
+                                    catalog.device_roles))
     return SheetRun(lines=lines, labels=labels, new_sites=new_sites, new_locations=new_locations,
                     roles=roles, tenant=tenant, role=role)
 
@@ -235,14 +241,12 @@ def execute(spark: SparkSession, catalog: Catalog, sheet_raw: DataFrame, store:
             defaults: dict | None = None) -> tuple[str, DataFrame]:
     """Run the import: write a new catalog version (with the new store entries) and the log.
 
-    The per-line outcomes are checkpointed once (reliable checkpoint in the
-    shared folder), so the writes that follow do not recompute the feed.
-    Returns the version path and the per-line outcomes.
+    The per-line outcomes and the new dimension rows are written once to the
+    shared checkpoint folder, so the table writes that follow do not recompute
+    the feed. Returns the version path and the per-line outcomes.
     """
-    from invrecon.session import shared_root
-    shared_root(spark)
-    run = plan(catalog, sheet_raw, store, tenant, role, defaults)
-    run.lines = run.lines.checkpoint()
+    run = plan(catalog, sheet_raw, store, tenant, role, defaults, eager=True)
+    run.lines = materialize(run.lines)
     tables = inserts(run, catalog)
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types,
                                                      "csv", states=("auto",))
