@@ -185,24 +185,31 @@ def best_candidates_top1(labels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- containment
 
-def _substrings(col: Column) -> Column:
-    """All distinct non-empty substrings of a string (empty array for '' or null)."""
+def _substrings(col: Column, max_len: Column | None = None) -> Column:
+    """Distinct non-empty substrings of a string, at most ``max_len`` long (empty for '' or null)."""
     n = F.length(col)
+    longest = n if max_len is None else F.least(n, max_len)
     starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     return F.array_distinct(F.flatten(F.transform(
-        starts, lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(col, i, j - i + 1)))))
+        starts, lambda i: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.least(longest, n - i + 1), F.lit(0))),
+            lambda k: F.substring(col, i, k)))))
 
 
 def containment_pairs(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     """(label, device_type_id, model, target) where one non-empty string contains the other.
 
     Case-sensitive. Two equi-joins: substrings of labels against targets, and
-    substrings of targets against labels, then de-duplicated per pair.
+    substrings of targets against labels, then de-duplicated per pair. A
+    label's substrings are cut at the longest catalog value (read once from
+    the bounded catalog), so a long free-text label costs its length times
+    that bound, not its length squared.
     """
     lab = labels.select("label").where(F.length("label") > 0)
     cat = catalog.where(F.length("target") > 0).select(
         F.col("id").alias("device_type_id"), "model", "target")
-    lab_subs = lab.select("label", F.explode(_substrings(F.col("label"))).alias("_sub"))
+    longest = cat.agg(F.max(F.length("target"))).first()[0] or 0
+    lab_subs = lab.select("label", F.explode(_substrings(F.col("label"), F.lit(longest))).alias("_sub"))
     target_in_label = lab_subs.join(cat, F.col("_sub") == F.col("target")).drop("_sub")
     cat_subs = cat.select("device_type_id", "model", "target",
                           F.explode(_substrings(F.col("target"))).alias("_sub"))

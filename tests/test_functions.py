@@ -112,3 +112,16 @@ def test_stable_ids_are_positive_and_repeatable(spark):
     ids = [r.i for r in df.select(stable_id("sites", "x", "y").alias("i")).collect()]
     assert ids[0] == ids[1] != ids[2]
     assert all(0 < i < 2 ** 60 for i in ids)
+
+
+def test_containment_finds_targets_inside_long_labels(spark):
+    from invrecon.operators.matching import auto_match
+    # Made-up catalog values and labels; one label is a long free-text line.
+    catalog = spark.createDataFrame(
+        [(1, "m-a", "SX7300-48P"), (2, "m-b", "SX7300-48P-E"), (3, "m-c", ""), (4, "m-d", None)],
+        "id bigint, model string, target string")
+    long_label = "spare switch " * 30 + "SX7300-48P-E in rack 4"
+    labels = spark.createDataFrame([(long_label,), ("7300-48",), ("nothing",)], "label string")
+    got = {r.label: (r.device_type_id, r.n_perfect, r.is_equal)
+           for r in auto_match(labels, catalog).collect()}
+    assert got == {long_label: (1, 2, False), "7300-48": (1, 2, False)}
