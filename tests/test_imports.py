@@ -167,3 +167,36 @@ def test_stopped_run_leaves_nothing_visible_and_repeats_cleanly(spark, small_dir
     published = catalog_source.load_version(spark, catalog_source.latest_complete(spark, single))
     for name in ("sites", "site_locations", "devices", "interfaces", "ip_addresses"):
         assert repeated.table(name).count() == published.table(name).count(), name
+
+
+def test_ap_stream_resumes_after_a_stop(spark, small_dir):
+    """Half the replies land, the stream stops; the rest land and it resumes from its checkpoint."""
+    from invrecon.session import fresh_dir
+    from invrecon.sources import catalog as catalog_source
+
+    work = fresh_dir(spark, "ap-stream-resume")
+    replies = read_table(spark, small_dir, "ap_replies")
+    ordered = replies.withColumn("_t", F.unix_micros("landed_at"))
+    middle = ordered.approxQuantile("_t", [0.5], 0.0)[0]
+    early = ordered.where(F.col("_t") <= middle).drop("_t")
+    late = ordered.where(F.col("_t") > middle).drop("_t")
+    landing, state, checkpoint, versions = (f"{work}/landing", f"{work}/state",
+                                            f"{work}/checkpoint", f"{work}/versions")
+    early.repartition(2).write.parquet(f"{landing}/part=1")
+    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions).awaitTermination()
+    first_versions = len(catalog_source._version_names(spark, versions))
+    late.repartition(2).write.parquet(f"{landing}/part=2")
+    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions).awaitTermination()
+
+    got = {(r.wlc, r.ap_name): (r.outcome, r.device_type_id)
+           for r in ap_stream.current_outcomes(spark, state).collect()}
+    want = {(r.wlc, r.ap_name): (r.outcome, r.device_type_id)
+            for r in ap_jobs.import_access_points(spark, small_dir).collect()}
+    assert got == want
+    # The restart processed only the new files: two more batches, not four.
+    assert len(catalog_source._version_names(spark, versions)) == first_versions + 2
+    # No id was published twice across the batches.
+    current = catalog_source.load_current(spark, small_dir, versions)
+    for name in ("devices", "interfaces", "ip_addresses", "site_locations", "sites"):
+        table = current.table(name)
+        assert table.count() == table.select("id").distinct().count(), name
