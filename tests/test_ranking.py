@@ -54,3 +54,16 @@ def test_fuzzy_flags_match_definition(spark, small_dir):
         assert r.contains == (both and (r.label in pn or pn in r.label))
         assert r.is_equal == (both and r.label == pn)
         assert r.score == score_pair(r.label, pn)
+
+
+def test_blocked_ranking_beyond_the_broadcast_bound_is_the_same(spark, small_dir, monkeypatch):
+    from invrecon.operators import matching
+    want = {(r.label, r.rank): (r.device_type_id, r.score)
+            for r in controller_jobs.top_k_candidates(spark, small_dir, k=5).collect()}
+    # Force the co-grouped block path: no broadcast, several catalog and label blocks.
+    monkeypatch.setattr(matching, "BROADCAST_TYPES", 0)
+    monkeypatch.setattr(matching, "BLOCK_TYPES", 7)
+    monkeypatch.setattr(matching, "BLOCK_LABELS", 5)
+    got = {(r.label, r.rank): (r.device_type_id, r.score)
+           for r in controller_jobs.top_k_candidates(spark, small_dir, k=5).collect()}
+    assert got == want
