@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invrecon.functions.text import host_cidr
 from invrecon.operators import matching
 from invrecon.plans import ap_import, controller_import, models, sheet_import
 from invrecon.session import fresh_dir, materialize
@@ -170,3 +171,44 @@ def export_change_payloads(spark: SparkSession, root: str, max_records: int = 10
 def ingest_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed CSV sheets and clean them like the landed table."""
     return sheet_source.ingest(sheet_source.read_sheet_csv(spark, path))
+
+
+def address_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Feed addresses that cannot all become new primary addresses.
+
+    Per feed, every management address a device claims (the sheet's address as
+    written; the controllers' addresses with ``/32``, an AP's from its latest
+    report, as the import takes it), with how many distinct
+    devices claim it and the catalog device already holding it. A row is kept
+    when more than one device claims the address or the catalog already has
+    it: those are the creates that would end as ``address_taken``. Everything
+    is grouped by address with partial aggregation, so a hot address is
+    combined map-side.
+    """
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    sheet = sheet_source.normalize(sheet_source.ingest(t("inventory_sheet"))).where(
+        F.col("management_ip").isNotNull())
+    claims = sheet.select(F.lit("csv").alias("feed"), F.col("management_ip").alias("address"),
+                          F.concat_ws("/", "name", "site").alias("device"))
+    ctl = ctl_source.switch_records(t("controller_replies")).where(
+        F.col("hostname").isNotNull() & F.col("managementIpAddress").isNotNull())
+    claims = claims.unionByName(ctl.select(F.lit("controller").alias("feed"),
+                                           host_cidr("managementIpAddress").alias("address"),
+                                           F.col("hostname").alias("device")))
+    aps = ap_import.latest_reports(t("ap_replies")).where(
+        F.col("ap_name").isNotNull() & F.col("ip_addr").isNotNull())
+    claims = claims.unionByName(aps.select(F.lit("ap").alias("feed"), host_cidr("ip_addr").alias("address"),
+                                           F.col("ap_name").alias("device")))
+    counted = (claims.distinct().groupBy("feed", "address")
+               .agg(F.count(F.lit(1)).alias("claimants")))
+    ifaces = t("interfaces").select(F.col("id").alias("assigned_object_id"), "device_id")
+    held = (t("ip_addresses").join(ifaces, "assigned_object_id", "left")
+            .groupBy("address").agg(F.min(F.when(F.col("assigned_object_type") == "dcim.interface",
+                                                 F.col("device_id"))).alias("catalog_device_id"))
+            .withColumn("in_catalog", F.lit(True)))
+    out = counted.join(held, "address", "left")
+    return (out.where((F.col("claimants") > 1) | F.col("in_catalog").isNotNull())
+            .select("feed", "address", "claimants",
+                    F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "catalog_device_id"))
