@@ -67,3 +67,11 @@ def test_blocked_ranking_beyond_the_broadcast_bound_is_the_same(spark, small_dir
     got = {(r.label, r.rank): (r.device_type_id, r.score)
            for r in controller_jobs.top_k_candidates(spark, small_dir, k=5).collect()}
     assert got == want
+
+
+def test_blocked_search_recalls_the_exhaustive_top_ten(spark, mid_dir):
+    exhaustive = {(r.label, r.device_type_id)
+                  for r in controller_jobs.top_k_candidates(spark, mid_dir, k=10).collect()}
+    blocked = {(r.label, r.device_type_id)
+               for r in controller_jobs.blocked_candidate_search(spark, mid_dir, k=10).collect()}
+    assert len(exhaustive & blocked) / len(exhaustive) >= 0.95
