@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # Order in which a server can accept the bodies.
 ENTITY_ORDER = ["sites", "site_locations", "device_roles", "device_types", "devices",
                 "interfaces", "ip_addresses"]
-PAYLOAD_COLUMNS = ["feed", "entity", "action", "step", "id", "body"]
 
 
 def _names(catalog_rows: DataFrame, new_rows: DataFrame | None, name_col: str, alias: str,

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from invrecon.plans import ap_import, ap_jobs, controller_jobs, reports, sheet_import, sheet_jobs
+from invrecon.plans import ap_jobs, controller_jobs, reports, sheet_import, sheet_jobs
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources.tables import read_table
 from invrecon.streaming import ap_stream, controller_latest
