@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from invrecon.session import fresh_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    This cuts the lineage, so a lost executor costs a re-read, and it keeps
+    what several later steps read columnar and compressed.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
