@@ -123,9 +123,9 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     entries = first.select(F.col("first").alias("id"), F.explode(F.array(
         *(F.col(f"k{i}") for i in range(len(keys))))).alias("key"))
     shared = saved(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared_keys")
-    wanted = saved(entries.join(shared, "key").groupBy("id.doc_id").agg(
+    wanted = saved(entries.join(shared, "key").groupBy(F.col("id.doc_id").alias("_id")).agg(
         F.collect_set("id.at").alias("wanted")), "wanted_lines")
-    texts = docs.join(wanted, "doc_id").select("doc_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
         "wanted", lambda at: F.struct(at.alias("at"), F.get(all_lines, at).alias("line"))))).alias("x")).select(
             F.struct("doc_id", F.col("x.at")).alias("id"), F.col("x.line").alias("line"))
     rows = saved(_halved(_whole(texts.distinct())).join(shared, "key"), "index")
