@@ -8,8 +8,8 @@ become byte tokens.
 
 No entry of such a vocabulary has a blank behind another character, so merges
 never cross the start of a word. Words are therefore encoded by themselves,
-once per task while they are remembered, and each new word's result is checked
-against the sentencepiece library.
+once per Python worker while they are remembered, and the new words of each
+Arrow batch are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,81 +33,99 @@ from invrecon.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"                      # stands for a space in the vocabulary
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-REMEMBERED_WORDS = 200_000            # per task; more only costs encoding a word again
-REMEMBERED_CHARS = 64                 # longer words are encoded each time
+REMEMBERED_WORDS = 600_000            # per Python worker; beyond that it starts anew, which only costs time
 ROWS_AT_ONCE = 256
 
 
 class PieceEncoder:
-    """A vocabulary with its scores, read from the bytes of a model file."""
+    """A vocabulary with its scores, read from the bytes of a model file, and the words encoded so far."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.entries = {lib.id_to_piece(i): (i, lib.get_score(i)) for i in range(lib.get_piece_size())
-                        if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))}
+        self.ids = {lib.id_to_piece(i): i for i in range(lib.get_piece_size())
+                    if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))}
+        if lib.normalize("a  b ﬁ") != "▁a▁▁b▁ﬁ" or any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
+            raise ValueError("the vocabulary changes characters or has entries that span words")
+        self.pieces = sorted(self.ids, key=lambda piece: -lib.get_score(self.ids[piece]))
+        self.order = {piece: at for at, piece in enumerate(self.pieces)}   # the best score first
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if any(BLANK in piece.lstrip(BLANK) for piece in self.entries):
-            raise ValueError("the vocabulary has entries that span words")
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[bytes, str]] = {}   # ids as 32-bit numbers, and written
         self.differences = 0
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Token ids of one word (leading blanks included), by the agenda."""
-        entries, symbols, n = self.entries, list(word), len(word)
+        order, pieces, symbols, n = self.order, self.pieces, list(word), len(word)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def consider(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (found := entries.get(joined := symbols[left] + symbols[right])):
-                heapq.heappush(agenda, (-found[1], left, right, joined))
-
-        for i in range(n - 1):
-            consider(i, i + 1)
+        # An entry is the place of the joined text in the order of scores, then the left symbol's.
+        agenda = [order[joined] * n + i for i in range(n - 1) if (joined := word[i:i + 2]) in order]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, right, joined = heapq.heappop(agenda)
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joined:
+            at, left = divmod(heapq.heappop(agenda), n)
+            right = after[left]
+            if right < 0 or not symbols[left] or symbols[left] + symbols[right] != pieces[at]:
                 continue   # one of the two has been merged since
-            symbols[left], symbols[right] = joined, ""
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            consider(before[left], left)
-            consider(left, after[left])
+            joined, symbols[left], symbols[right] = pieces[at], pieces[at], ""
+            following = after[left] = after[right]
+            if following >= 0:
+                before[following] = left
+                if (longer := order.get(joined + symbols[following])) is not None:
+                    heapq.heappush(agenda, longer * n + left)
+            previous = before[left]
+            if previous >= 0 and (longer := order.get(symbols[previous] + joined)) is not None:
+                heapq.heappush(agenda, longer * n + previous)
         ids: list[int] = []
         for symbol in filter(None, symbols):
-            if symbol in entries:
-                ids.append(entries[symbol][0])
+            if symbol in self.ids:
+                ids.append(self.ids[symbol])
             else:
                 ids.extend(self.bytes[b] for b in symbol.encode())
         return tuple(ids)
 
-    def _checked(self, word: str) -> tuple[int, ...]:
-        """The word's ids, held against the library; where the two differ, the library's count.
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, given without their first blank, and hold them against the library.
 
-        Every word starts with a blank, which the library puts there itself.
+        Where the two differ, the library's ids count.
         """
-        ids = self.merge(word)
-        if len(word) > 1 and (theirs := tuple(self.library.encode(word[1:]))) != ids:
-            ids, self.differences = theirs, self.differences + 1
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The token ids of ``text``, as the library gives them without begin and end ids."""
-        known, ids = self.words, []
-        for word in WORD.findall(self.library.normalize(text)) if text else ():
-            ids += known.get(word) or self._checked(word)
-        return ids
+        for word, theirs in zip(words, self.library.encode(words, num_threads=1)):
+            ids = self.merge(BLANK + word)
+            if word and ids != tuple(theirs):   # the library gives nothing for an empty text
+                ids, self.differences = tuple(theirs), self.differences + 1
+            self.words[word] = array("i", ids).tobytes(), ",".join(map(str, ids))
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
+        """Every text's token ids, as the library gives them without begin and end ids, also joined by commas."""
+        split = [words_of(text) for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words.clear()
+            new = set(chain.from_iterable(split))
+        self.learn(list(new))
+        for words in split:
+            found = [self.words[word] for word in words]
+            yield (array("i", b"".join([ids for ids, _ in found])).tolist(),
+                   ",".join([written for _, written in found]))
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids) if ids else ""
 
 
+def words_of(text: str) -> list[str]:
+    """The words of ``text``, each without the one blank before it; further blanks stay with the next word."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or BLANK in text:
+        return [word[1:] for word in WORD.findall(BLANK + text.replace(" ", BLANK))]
+    return text.split(" ")
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder per Python worker, so that tasks after the first know the common words."""
+    return PieceEncoder(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes, keep_ids: bool = False) -> DataFrame:
     """Tokens of every document's whole text and the text they decode to.
 
@@ -118,15 +139,15 @@ def encode_documents(docs: DataFrame, model: bytes, keep_ids: bool = False) -> D
     shared = spark.sparkContext.broadcast(model)   # a vocabulary file: some hundred kB
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 rows = []
-                for text in part.column(1):
-                    ids = encoder.encode((text.as_py() or b"").decode("utf-8", "replace"))
+                texts = [(text.as_py() or b"").decode("utf-8", "replace") for text in part.column(1)]
+                for ids, written in encoder.encode(texts):
                     decoded = encoder.decode(ids)
-                    row = (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                    row = (len(ids), hashlib.sha256(written.encode()).hexdigest(),
                            hashlib.sha256(decoded.encode()).hexdigest())
                     rows.append((*row, ids, decoded) if keep_ids else row)
                 yield pa.RecordBatch.from_arrays(
