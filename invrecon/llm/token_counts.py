@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invrecon.llm.piece_encoding import BLANK, WORD, read_model
+from invrecon.llm.piece_encoding import BLANK, read_model, words_of
 from invrecon.session import ship_package
 from invrecon.sources.tables import read_table
 
 UNKNOWN_PENALTY = 10.0
-MAX_NODES = 1_000_000        # of a task's trie; beyond that it starts anew, which only costs time
+MAX_NODES = 2_000_000         # of a Python worker's trie; beyond that it starts anew, which only costs time
 MAX_TRIE_CHARS = 256         # of a word in the trie; longer ones leave no nodes
 
 
@@ -42,45 +44,65 @@ class CountingTrie:
 
     def __init__(self, scores: dict[str, float]):
         self.scores, self.longest = scores, max(map(len, scores), default=1)
+        sizes: dict[str, set[int]] = {}
+        for entry in scores:
+            sizes.setdefault(entry[-2:], set()).add(len(entry))
+        self.sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}   # by last letters
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.clear()
 
     def clear(self) -> None:
-        self.root: tuple[dict, float, int] = ({}, 0.0, 0)   # children, score, tokens
-        self.nodes = 0
+        """Start anew: node 0 is the empty prefix."""
+        self.children: dict[int, int] = {}   # by parent node and letter
+        self.score, self.tokens = [0.0], [0]
+        self.ends: dict[str, int] = {}       # tokens of whole words
+
+    def total(self, words: list[str]) -> int:
+        """Tokens of ``words``, given without their first blank."""
+        if len(self.score) > MAX_NODES:
+            self.clear()
+        for word in set(words).difference(self.ends):
+            self.ends[word] = self.count(BLANK + word)
+        return sum(map(self.ends.__getitem__, words))
 
-    def _extended(self, word: str, end: int, path: list[tuple[dict, float, int]]) -> tuple[dict, float, int]:
-        """The node of ``word[:end]``; ``path`` holds those of the prefixes before it, the nearest last."""
+    def _add(self, word: str, end: int, path: list[int]) -> int:
+        """A new node for ``word[:end]``; ``path`` holds the nodes of all shorter prefixes."""
         best, tokens = -math.inf, 0
-        for size in range(min(end, self.longest), 0, -1):
-            entry = self.scores.get(word[end - size:end])
-            _, score, count = path[-size]
+        for size in (*self.sizes.get(word[end - 2:end] if end > 1 else "", ()), 1):
+            if size > end or (entry := self.scores.get(word[end - size:end])) is None and size > 1:
+                continue
+            before = path[-size]
+            count = self.tokens[before] + 1
             if entry is None:
-                if size > 1:
-                    continue
                 entry, count = self.unknown, count + len(word[end - 1].encode()) - 1   # one token per byte
-            if score + entry > best:
-                best, tokens = score + entry, count + 1
-        return {}, best, tokens
+            if self.score[before] + entry > best:
+                best, tokens = self.score[before] + entry, count
+        self.score.append(best)
+        self.tokens.append(tokens)
+        return len(self.score) - 1
 
     def count(self, word: str) -> int:
         """Tokens of ``word``; prefixes that earlier words share are not worked out again."""
-        node, path, stays = self.root, [self.root], len(word) <= MAX_TRIE_CHARS
-        if self.nodes > MAX_NODES:
-            self.clear()
-            node, path = self.root, [self.root]
+        node, path, start, stays = 0, [0], len(self.score), len(word) <= MAX_TRIE_CHARS
         for end, letter in enumerate(word, 1):
-            following = node[0].get(letter)
+            key = node << 21 | ord(letter)
+            following = self.children.get(key)
             if following is None:
-                following = self._extended(word, end, path)
+                following = self._add(word, end, path)
                 if stays:
-                    node[0][letter] = following
-                    self.nodes += 1
+                    self.children[key] = following
             node = following
             path.append(node)
-            if not stays and len(path) > 2 * self.longest:
-                del path[:-self.longest]
-        return node[2]
+        tokens = self.tokens[node]
+        if not stays:
+            del self.score[start:], self.tokens[start:]
+        return tokens
+
+
+@lru_cache(maxsize=1)
+def _trie(scores: Broadcast) -> CountingTrie:
+    """One trie per Python worker, so that tasks after the first know the common words."""
+    return CountingTrie(scores.value)
 
 
 def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -95,17 +117,13 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     shared = spark.sparkContext.broadcast(scores)   # a vocabulary: some ten thousand entries
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = CountingTrie(shared.value)
+        trie = _trie(shared)
         for batch in batches:
-            known: dict[str, int] = {}
             words, tokens = [], []
             for text in batch.column(1):
-                text = (text.as_py() or b"").decode("utf-8", "replace")
-                found = WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
-                for word in set(found).difference(known):
-                    known[word] = trie.count(word)
+                found = words_of((text.as_py() or b"").decode("utf-8", "replace"))
                 words.append(len(found))
-                tokens.append(sum(map(known.__getitem__, found)))
+                tokens.append(trie.total(found))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.int64()),
                                               pa.array(tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"])
 
