@@ -13,11 +13,12 @@ once; removing copies is left to the near-duplicate operators.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invrecon.llm.storage import saved
@@ -29,60 +30,72 @@ MAX_REPEATED_SHARE = 50           # percent of the words
 MIN_DOCUMENTS = 20                # a line in fewer documents of a host is never boilerplate
 MIN_SHARE = 0.01                  # nor is one in a smaller share of the host's documents
 MIN_LEFT = 0.2                    # share of the words that must remain
-WORD = r"[^\x20\x09-\x0D]+"
 _BLANKS = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _NOT_FIRST_BYTES = bytes(range(0x80, 0xC0))   # of a character in UTF-8
+_SAME = bytes(ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def text_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
+def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     """Words, code points in them, symbols, repeated lines and words in repeated three-word passages."""
-    text = text or b""
     words = text.split()
     word_chars = len(text.translate(None, _BLANKS + _NOT_FIRST_BYTES))
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
     lines = [line for line in text.split(b"\n") if line.strip(_BLANKS)]
-    places = defaultdict(list)
-    for i, passage in enumerate(zip(words, words[1:], words[2:])):
-        places[passage].append(i)
-    repeated = {i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)}
+    passages = list(zip(words, words[1:], words[2:]))
+    repeated: set[int] = set()
+    if len(set(passages)) < len(passages):
+        times = Counter(passages)
+        for i, passage in enumerate(passages):
+            if times[passage] > 1:
+                repeated.update((i, i + 1, i + 2))
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def with_text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the five counts of each text; null counts as empty."""
-    ship_package(docs.sparkSession)
+def line_keys(text: bytes) -> tuple[int, list[int], list[int]]:
+    """A hash of the longest line, and hash and words of every line that has a word.
+
+    The lines' hashes disregard the case of A-Z, outer and repeated blanks and the values of digits.
+    """
+    lines = text.split(b"\n")
+    words = list(filter(None, (line.translate(_SAME).split() for line in lines)))
+    return (_hash(max(lines, key=lambda line: (len(line), line))), [_hash(b" ".join(line)) for line in words],
+            [len(line) for line in words])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_counts(text.as_py()) for text in batch.column(1)]
-            columns = zip(*found) if found else [()] * len(_COUNTS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(column, pa.int64()) for column in columns)], ["doc_id", *_COUNTS])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        counted, "doc_id long, " + ", ".join(f"{name} long" for name in _COUNTS))
+def _hash(text: bytes) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, outer or repeated blanks, and the values of digits."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), "[0-9]", "0"))
+def measured(docs: DataFrame, host: str = "source") -> DataFrame:
+    """``doc_id``, ``host`` (hashed), the five counts, and ``like``, ``keys`` and ``words`` of the lines."""
+    ship_package(docs.sparkSession)
+    names = ["doc_id", "host", *_COUNTS, "like", "keys", "words"]
+    kinds = [pa.int64()] * (len(_COUNTS) + 1) + [pa.list_(pa.int64())] * 2
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.as_py() or b"" for text in batch.column(2))
+            rows = [(*text_counts(text), *line_keys(text)) for text in texts]
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)], names)
+
+    schema = ", ".join(f"{name} long" for name in names[:-2]) + ", keys array<long>, words array<long>"
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"),
+                       F.col("text").cast("binary")).mapInArrow(measure, schema)
 
 
-def boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
+def boilerplate(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``keys`` and ``lost_words``: each document's boilerplate lines and the words in them.
 
-    Documents without any are left out. Rows with one ``doc_id`` count as one
-    document; documents without a host form a host of their own.
+    ``documents`` comes from :func:`measured`. Documents without any are left
+    out. Rows with one ``doc_id`` count as one document; documents without a
+    host form a host of their own.
     """
-    text = docs.select("doc_id", F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"),
-                       F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda x: F.named_struct(F.lit("chars"), F.length(x), F.lit("hash"), F.xxhash64(x))))
-    lines = saved(text.select("doc_id", "host", longest["hash"].alias("like"), F.explode("lines").alias("line"))
-                  .select("doc_id", "host", "like", line_key(F.col("line")).alias("key"),
-                          F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0"), "lines")
-    hosts = lines.groupBy("host", "like").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
+    lines = documents.select("doc_id", "host", "like", F.explode(F.arrays_zip("keys", "words")).alias("line")).select(
+        "doc_id", "host", "like", F.col("line.keys").alias("key"), F.col("line.words").alias("words"))
+    hosts = documents.groupBy("host", "like").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
     shared = (lines.groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(F.count("*").alias("n"))
               .where(F.col("n") >= MIN_DOCUMENTS))
     heavy = saved(shared.join(hosts, "host").where(F.col("n") >= MIN_SHARE * F.col("documents"))
@@ -99,8 +112,8 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     without boilerplate lines. Null and empty texts have no words and fail.
     Columns other than ``doc_id``, ``text`` and ``host`` are ignored.
     """
-    counts = with_text_counts(docs)
-    lost = boilerplate(docs, host).select(F.col("doc_id").alias("_id"), "lost_words")
+    counts = saved(measured(docs, host), "measured")
+    lost = boilerplate(counts).select(F.col("doc_id").alias("_id"), "lost_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost_words", F.lit(0))
     return (counts.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
