@@ -28,25 +28,24 @@ SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def letter_quality(text: Column) -> Column:
-    """A weight from 1 to 3 that grows with the share of letters among a text's characters."""
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    return F.coalesce(1 + 2 * letters / F.greatest(F.length(text), F.lit(1)), F.lit(1.0))
+def word_length_quality(chars: Column, words: Column) -> Column:
+    """A weight from 1 to 3 that is largest where words have about six characters, as in prose."""
+    off = F.abs(chars / F.greatest(words, F.lit(1)) - 7)   # with the blank behind each word
+    return F.coalesce(3 - F.least(off / 2, F.lit(2.0)), F.lit(1.0))
 
 
 def _targets(sources: DataFrame, max_epochs: float) -> DataFrame:
     """``sources`` (``words``, ``weight``) with ``target``; what is above a source's limit goes to the rest by weight."""
     limit = max_epochs * F.col("words")
-    left, weights = sources.agg(F.sum("words"), F.sum("weight")).first()
-    level = 0.0   # words for a weight of 1
+    total, weights = sources.agg(F.sum("words"), F.sum("weight")).first()
+    left, level = total, 0.0   # level: words for a weight of 1
     while weights:
         level = float(left) / float(weights)
         at_limit = limit <= F.col("weight") * level
-        total, limited, free = sources.agg(F.sum("words"), F.sum(F.when(at_limit, limit)),
-                                           F.sum(F.when(~at_limit, F.col("weight")))).first()
-        left, before, weights = total - (limited or 0), weights, free or 0
-        if weights == before:
+        limited, free = sources.agg(F.sum(F.when(at_limit, limit)), F.sum(F.when(~at_limit, F.col("weight")))).first()
+        if free == weights:
             break
+        left, weights = total - (limited or 0), free
     return sources.withColumn("target", F.least(limit, F.col("weight") * level).cast("double"))
 
 
@@ -64,12 +63,14 @@ def mix(docs: DataFrame, quality: Column | None = None, max_epochs: int = MAX_EP
     repeated rows are sampled as documents of their own, and among equal keys
     the lower ``doc_id`` is first.
     """
-    quality = letter_quality(F.col("text")) if quality is None else quality
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    given = [] if quality is None else [quality.cast("double").alias("quality")]
+    quality = F.col("quality") if given else word_length_quality(F.col("chars"), F.col("size"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     rows = saved(docs.select(
         "doc_id", "source", F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pow(uniform, 1 / quality).alias("key")), "sizes")
+        size.alias("size"), F.length("text").alias("chars"), uniform.alias("uniform"), *given)
+                 .withColumn("key", F.pow("uniform", 1 / quality)).drop("uniform", "chars", "quality"), "sizes")
     sizes = rows.groupBy("none", "name").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("at") % len(weights) + 1).cast("int"))
     sources = saved(_targets(saved(ordinal(sizes, ["none", "name"], "at", 0).withColumn("weight", weight), "sources"),
