@@ -7,8 +7,8 @@ is boilerplate (menus, notices); such lines are removed, and a document of
 which little is left is rejected.
 
 Copies of a text would make all its lines look like boilerplate. Documents are
-therefore told apart by their longest line, and those with the same one count
-once; removing copies is left to the near-duplicate operators.
+therefore told apart by their longest other line, and those with the same one
+count once; removing copies is left to the near-duplicate operators.
 """
 
 from __future__ import annotations
@@ -53,15 +53,16 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def line_keys(text: bytes) -> tuple[int, list[int], list[int]]:
-    """A hash of the longest line, and hash and words of every line that has a word.
+def line_keys(text: bytes) -> tuple[int, int, int, list[int], list[int]]:
+    """Hashes of the two longest lines and the key of the longest, then key and words of every line that has a word.
 
-    The lines' hashes disregard the case of A-Z, outer and repeated blanks and the values of digits.
+    Keys are hashes that disregard the case of A-Z, outer and repeated blanks and the values of digits.
     """
     lines = text.split(b"\n")
     words = list(filter(None, (line.translate(_SAME).split() for line in lines)))
-    return (_hash(max(lines, key=lambda line: (len(line), line))), [_hash(b" ".join(line)) for line in words],
-            [len(line) for line in words])
+    longest, other = sorted([*lines, b"", b""], key=lambda line: (len(line), line))[:-3:-1]
+    return (_hash(longest), _hash(other), _hash(b" ".join(longest.translate(_SAME).split())),
+            [_hash(b" ".join(line)) for line in words], [len(line) for line in words])
 
 
 def _hash(text: bytes) -> int:
@@ -69,10 +70,10 @@ def _hash(text: bytes) -> int:
 
 
 def measured(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id``, ``host`` (hashed), the five counts, and ``like``, ``keys`` and ``words`` of the lines."""
+    """``doc_id``, ``host`` (hashed), the five counts, and what :func:`line_keys` tells of the lines."""
     ship_package(docs.sparkSession)
-    names = ["doc_id", "host", *_COUNTS, "like", "keys", "words"]
-    kinds = [pa.int64()] * (len(_COUNTS) + 1) + [pa.list_(pa.int64())] * 2
+    names = ["doc_id", "host", *_COUNTS, "longest", "other", "longest_key", "keys", "words"]
+    kinds = [pa.int64()] * (len(_COUNTS) + 3) + [pa.list_(pa.int64())] * 2
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,9 +94,10 @@ def boilerplate(documents: DataFrame) -> DataFrame:
     out. Rows with one ``doc_id`` count as one document; documents without a
     host form a host of their own.
     """
-    lines = documents.select("doc_id", "host", "like", F.explode(F.arrays_zip("keys", "words")).alias("line")).select(
-        "doc_id", "host", "like", F.col("line.keys").alias("key"), F.col("line.words").alias("words"))
-    hosts = documents.groupBy("host", "like").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
+    lines = documents.select("*", F.explode(F.arrays_zip("keys", F.col("words").alias("n"))).alias("line")).select(
+        "doc_id", "host", F.col("line.keys").alias("key"), F.col("line.n").alias("words"),
+        F.when(F.col("line.keys") == F.col("longest_key"), F.col("other")).otherwise(F.col("longest")).alias("like"))
+    hosts = documents.groupBy("host", "longest").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
     shared = (lines.groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(F.count("*").alias("n"))
               .where(F.col("n") >= MIN_DOCUMENTS))
     heavy = saved(shared.join(hosts, "host").where(F.col("n") >= MIN_SHARE * F.col("documents"))
