@@ -24,13 +24,13 @@ def na_to_null(col: Column | str) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Latin letters with accents and their base letters.
 
-    Rule: every letter in U+00C0..U+024F whose canonical decomposition is an
+    Rule: every letter in U+00C0..U+024F and U+1E00..U+1EFF whose canonical decomposition is an
     ASCII letter followed only by combining marks maps to that ASCII letter.
     Letters that do not decompose (such as Ø or ß) are left alone and the
     slug rule later drops them.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         base, marks = decomposed[0], decomposed[1:]
@@ -47,7 +47,8 @@ ACCENTED, UNACCENTED = _accent_table()
 def slug(col: Column | str) -> Column:
     """URL-safe key: accents removed, lower case, runs outside [a-z0-9] to '-'."""
     c = F.col(col) if isinstance(col, str) else col
-    s = F.lower(F.translate(c, ACCENTED, UNACCENTED))
+    s = F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}+", "")   # accents written as marks
+    s = F.lower(s)
     s = F.regexp_replace(s, r"(?<=[0-9]),(?=[0-9])", "")
     s = F.regexp_replace(s, r"[^a-z0-9]+", "-")
     return F.regexp_replace(s, r"^-+|-+$", "")

@@ -124,8 +124,7 @@ def import_access_points(spark: SparkSession, root: str) -> DataFrame:
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types, "ap",
                                                      states=("auto",))
     versions = fresh_dir(spark, "ap-import") + "/versions"
-    path = catalog_source.publish(spark, catalog, tables, versions)
-    ap_import.outcome_log(run).write.parquet(f"{path}/outcome_log")
+    catalog_source.publish(spark, catalog, tables, versions, ap_import.outcome_log(run))
     return run.reports.select(*IMPORT_COLUMNS)
 
 

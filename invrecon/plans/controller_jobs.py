@@ -124,8 +124,8 @@ def apply_controller_import(spark: SparkSession, root: str) -> DataFrame:
     """Stage 2: write the new catalog version and log; one outcome row per switch record."""
     catalog, run = _plan(spark, root, eager=True)
     versions = fresh_dir(spark, "controller-import") + "/versions"
-    path = catalog_source.publish(spark, catalog, controller_import.inserts(run, catalog), versions)
-    controller_import.outcome_log(run).write.parquet(f"{path}/outcome_log")
+    catalog_source.publish(spark, catalog, controller_import.inserts(run, catalog), versions,
+                           controller_import.outcome_log(run))
     return run.records.select(*APPLY_COLUMNS)
 
 

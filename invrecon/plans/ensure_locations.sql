@@ -1,57 +1,23 @@
--- Site/location pairs the sheet names that the site (existing or new) lacks, created as planned.
+-- Site/location pairs the sheet names that the catalog lacks, created as planned, at sites that exist or that
+-- can be created: those whose slug is not empty, not taken and not that of an earlier new name.
 WITH lines AS (
-    SELECT source_file, line_no, starts_with(Name, '#') AS is_comment,
-           CASE WHEN Name IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE Name END AS nm,
-           CASE WHEN DeviceType IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE DeviceType END AS label,
+    SELECT DISTINCT
            CASE WHEN Site IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE Site END AS site,
-           CASE WHEN Location IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE Location END AS location,
-           CASE WHEN ManagementIP IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE ManagementIP END AS management_ip,
-           CASE WHEN SerialNumber IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE SerialNumber END AS serial_number,
-           CASE WHEN AreaRoom IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE AreaRoom END AS area_room
+           CASE WHEN Location IN ('NA', 'N/A', 'null', 'NULL', 'nan', 'n/a', '#N/A', '') THEN NULL ELSE Location END AS location
     FROM inventory_sheet
 ),
-labels AS (SELECT DISTINCT label FROM lines WHERE label IS NOT NULL),
-stored AS (
-    SELECT label, first(device_type_id ORDER BY seq) AS id
-    FROM model_mappings WHERE feed = 'csv' GROUP BY label
+new_sites AS (
+    SELECT site, regexp_replace(regexp_replace(regexp_replace(lower(strip_accents(site)),
+               '([0-9]),([0-9])', '\1\2', 'g'), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug
+    FROM (SELECT DISTINCT site FROM lines WHERE site IS NOT NULL AND site NOT IN (SELECT name FROM sites))
 ),
-auto AS (
-    SELECT l.label, first(t.id ORDER BY t.model, t.id) AS id
-    FROM labels l JOIN device_types t
-      ON length(t.part_number) > 0
-     AND (contains(l.label, t.part_number) OR contains(t.part_number, l.label))
-    GROUP BY l.label
-),
-resolved AS (
-    SELECT l.label, coalesce(s.id, a.id) AS device_type_id
-    FROM labels l LEFT JOIN stored s USING (label) LEFT JOIN auto a USING (label)
-),
-staged AS (
-    SELECT ln.*, lower(ln.nm) AS name, r.device_type_id,
-           CASE WHEN ln.site IS NULL THEN 'Site' WHEN ln.location IS NULL THEN 'Location'
-                WHEN ln.label IS NULL THEN 'DeviceType' END AS reject_reason,
-           CASE WHEN ln.nm IS NULL OR coalesce(ln.is_comment, false) THEN 'skipped_unnamed'
-                WHEN ln.site IS NULL OR ln.location IS NULL OR ln.label IS NULL THEN 'rejected'
-                WHEN r.device_type_id IS NULL THEN 'needs_review'
-                WHEN EXISTS (SELECT 1 FROM devices d
-                             WHERE d.name = lower(ln.nm) AND d.site_id = st.id
-                               AND d.tenant IS NOT DISTINCT FROM 'Operations') THEN 'skipped_existing'
-           END AS stage
-    FROM lines ln
-    LEFT JOIN resolved r ON r.label = ln.label
-    LEFT JOIN sites st ON st.name = ln.site
-),
-outcomes AS (
-    SELECT *,
-           coalesce(stage, CASE WHEN row_number() OVER (PARTITION BY name, site, stage IS NULL
-                                                        ORDER BY source_file, line_no) = 1
-                                THEN 'created' ELSE 'skipped_duplicate' END) AS outcome,
-           CASE WHEN stage = 'rejected' THEN reject_reason
-                WHEN stage = 'needs_review' THEN 'DeviceType' END AS reason
-    FROM staged
+usable AS (
+    SELECT name AS site FROM sites
+    UNION ALL
+    SELECT min(site) FROM new_sites WHERE slug <> '' AND slug NOT IN (SELECT slug FROM sites) GROUP BY slug
 )
 SELECT DISTINCT p.site, p.location, 'planned' AS status
-FROM lines p
-WHERE p.site IS NOT NULL AND p.location IS NOT NULL
+FROM lines p JOIN usable u ON u.site = p.site
+WHERE p.location IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM site_locations l JOIN sites s ON s.id = l.site_id
                   WHERE s.name = p.site AND l.name = p.location)

@@ -250,6 +250,5 @@ def execute(spark: SparkSession, catalog: Catalog, sheet_raw: DataFrame, store:
     tables = inserts(run, catalog)
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types,
                                                      "csv", states=("auto",))
-    path = catalog_source.publish(spark, catalog, tables, versions)
-    outcome_log(run, catalog).write.mode("errorifexists").parquet(f"{path}/outcome_log")
+    path = catalog_source.publish(spark, catalog, tables, versions, outcome_log(run, catalog))
     return path, run.lines

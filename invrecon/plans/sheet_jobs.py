@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from invrecon.functions.ids import stable_id
 from invrecon.functions.text import slug
 from invrecon.operators import matching, merge, reconcile
+from invrecon.operators.reconcile import site_ids
 from invrecon.plans import models, sheet_import
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import sheet as sheet_source
@@ -135,9 +136,14 @@ def ensure_sites_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_locations(spark: SparkSession, root: str) -> DataFrame:
-    catalog = catalog_source.load(spark, root)
-    run = sheet_import.plan(catalog, _raw(spark, root), read_table(spark, root, "model_mappings"))
-    return run.new_locations.select("site", F.col("name").alias("location"), "slug", "status",
+    """Locations the sheet names and the catalog lacks, at sites that exist or can be created."""
+    lines, sites = _lines(spark, root), read_table(spark, root, "sites")
+    new = merge.new_sites(lines.select(F.col("site").alias("name")), sites, sheet_import.SITE_STATUS)
+    every = site_ids(sites).unionByName(
+        new.where(~F.col("rejected")).select(F.col("name").alias("site"), F.col("id").alias("site_id")))
+    pairs = lines.select("site", "location").where("site IS NOT NULL AND location IS NOT NULL")
+    return merge.new_locations(pairs, every, read_table(spark, root, "site_locations"),
+                               sheet_import.LOCATION_STATUS, sheet_import.DEFAULT_TENANT).select("site", F.col("name").alias("location"), "slug", "status",
                                     "rejected")
 
 

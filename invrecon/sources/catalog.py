@@ -92,11 +92,14 @@ def next_version_path(spark: SparkSession, versions: str) -> str:
 
 
 def publish(spark: SparkSession, parent: Catalog, inserts: dict[str, DataFrame],
-            versions: str) -> str:
+            versions: str, outcome_log: DataFrame | None = None) -> str:
     """Write ``inserts`` as a new version on top of ``parent``; return its path.
 
+    The run's ``outcome_log`` becomes part of the version.
+
     Each insert table is aligned to the parent table's schema, written, and
-    listed as a layer; ``_COMPLETE`` is written only after the last table.
+    listed as a layer; ``_COMPLETE`` is written only after the last table and
+    the log.
     """
     path = next_version_path(spark, versions)
     layers = {k: list(v) for k, v in parent.layers.items()}
@@ -108,6 +111,8 @@ def publish(spark: SparkSession, parent: Catalog, inserts: dict[str, DataFrame],
         rows.write.mode("errorifexists").parquet(out)
         if files.has_files(spark, out):
             layers.setdefault(name, []).append(out)
+    if outcome_log is not None:
+        outcome_log.write.mode("errorifexists").parquet(f"{path}/outcome_log")
     files.write_text(spark, f"{path}/{MANIFEST}", json.dumps(layers, indent=1))
     files.write_text(spark, f"{path}/{COMPLETE}", "")
     return path

@@ -7,6 +7,8 @@ Input order is ``(source_file, line_no)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +81,20 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     starting with '#' stay in the result; :func:`ingest` drops them as
     comments, which keeps them countable.
     """
+    first = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+                                          F.monotonically_increasing_id().alias("at"))
+             .groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    # One read per distinct header: a CSV scan takes all its files' columns by position.
+    sheets = [_read_same_header(spark, group.files) for group in sorted(groups, key=lambda g: g.files)]
+    if not sheets:
+        return spark.createDataFrame([], ", ".join(["source_file string", "line_no int",
+                                                    *(f"`{h}` string" for h, _ in SHEET_COLUMNS)]))
+    return reduce(DataFrame.unionByName, sheets)
+
+
+def _read_same_header(spark: SparkSession, path: list[str]) -> DataFrame:
+    """The lines of CSV files that share one header."""
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
           .option("nullValue", "\u0000").option("emptyValue", "")

@@ -95,6 +95,23 @@ def test_sheet_csv_round_trip(spark, odd_dir, tmp_path):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_sheet_csv_columns_are_matched_by_name(spark, tmp_path):
+    from invrecon.sources import sheet as sheet_source
+    (tmp_path / "a.csv").write_text("Name,Site\nsw1,North\n")
+    (tmp_path / "b.csv").write_text("Site,SerialNumber,Name\nSouth,007,sw2\n")
+    lines = sheet_source.read_sheet_csv(spark, str(tmp_path)).collect()
+    assert sorted((r.Name, r.Site, r.SerialNumber, r.line_no) for r in lines) == [
+        ("sw1", "North", None, 1), ("sw2", "South", "007", 1)]
+
+
+def test_access_point_import_creates_only_sites_it_needs(spark, small_dir):
+    from invrecon.plans import ap_jobs
+    _, run = ap_jobs._plan(spark, small_dir)
+    needed = {r[0] for r in run.records.select("wlc_site").distinct().collect()} | {
+        r.parent_site for r in run.tags.where("state = 'create'").collect()}
+    assert {r.name for r in run.new_sites.collect()} <= needed
+
+
 def test_malformed_xml_is_quarantined(spark):
     from invrecon.sources import ap as ap_source
     # Made-up controller elements for the test; the second is cut short on purpose.
