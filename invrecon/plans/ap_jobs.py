@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from invrecon.functions.text import series
 from invrecon.operators import matching, merge, reconcile
 from invrecon.plans import ap_import, models
-from invrecon.session import fresh_dir
+from invrecon.session import fresh_dir, saved
 from invrecon.sources import ap as ap_source
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources.tables import read_table
@@ -19,7 +19,10 @@ def _replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ap_replies(spark: SparkSession, root: str) -> DataFrame:
-    return ap_source.ingest(_replies(spark, root))
+    """The AP record of every well-formed element; the others are written to a quarantine table."""
+    parsed = saved(ap_source.parse(_replies(spark, root)), "ap-records")
+    ap_source.malformed(parsed).write.parquet(fresh_dir(spark, "ap-quarantine"))
+    return ap_source.well_formed(parsed).select(*ap_source.AP_COLUMNS)
 
 
 def union_controllers(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from invrecon.session import fresh_dir
 from invrecon.sinks.review import write_sheet
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import controller as ctl_source
+from invrecon.sources import edited_sheets
 from invrecon.sources.tables import read_table
 
 
@@ -155,3 +156,11 @@ def blocked_candidate_search(spark: SparkSession, root: str, k: int = 10) -> Dat
     labels = controller_import.labels(_replies(spark, root)).select("label")
     catalog = matching.catalog_targets(read_table(spark, root, "device_types"), "part_number")
     return matching.blocked_candidates(labels, catalog, k)
+
+
+def read_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The decision each slot of the edited review sheets holds; unreadable lines go to a quarantine table."""
+    lines = edited_sheets.slot_lines(read_table(spark, root, "edited_sheets"))
+    edited_sheets.unreadable(lines).write.parquet(fresh_dir(spark, "sheet-quarantine"))
+    return edited_sheets.decisions(lines, read_table(spark, root, "device_types"),
+                                   read_table(spark, root, "site_locations"))

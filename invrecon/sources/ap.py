@@ -1,95 +1,117 @@
 """The wireless controllers' feed: one landed ``<capwap-data>`` element per row.
 
-Each element is parsed once with ``from_xml`` against a declared schema, so a
-row costs one XML parse; entities are decoded by the parser and absent leaves
-become null. Elements that are not well-formed XML are quarantined, never
-dropped silently.
+Each element is parsed once, in Arrow batches, and reduced to the text of the
+leaves the jobs use: found by local name at any depth, entities decoded, text
+kept as given, null where absent or empty. Only these fields are shuffled,
+never the XML. Elements that are not well-formed keep their raw text in
+``malformed`` and go to a quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from xml.parsers import expat
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from invrecon.session import ship_package
 
-# Output field, path of the leaf inside <capwap-data>.
+# Output field, name of the leaf.
 AP_LEAVES = [
     ("ap_name", "name"),
     ("wtp_mac", "wtp-mac"),
     ("ip_addr", "ip-addr"),
-    ("wtp_serial_num", "device-detail.static-info.board-data.wtp-serial-num"),
-    ("wtp_enet_mac", "device-detail.static-info.board-data.wtp-enet-mac"),
-    ("radio_slots", "device-detail.static-info.descriptor-data.radio-slots-in-use"),
-    ("model", "device-detail.static-info.ap-models.model"),
-    ("num_slots", "device-detail.static-info.num-slots"),
-    ("sw_version", "device-detail.wtp-version.sw-version"),
-    ("location", "ap-location.location"),
-    ("r_policy_tag", "tag-info.resolved-tag-info.resolved-policy-tag"),
-    ("r_site_tag", "tag-info.resolved-tag-info.resolved-site-tag"),
-    ("r_rf_tag", "tag-info.resolved-tag-info.resolved-rf-tag"),
-    ("site_tag_name", "tag-info.site-tag.site-tag-name"),
-    ("ap_profile", "tag-info.site-tag.ap-profile"),
-    ("rf_tag_name", "tag-info.rf-tag.rf-tag-name"),
+    ("wtp_serial_num", "wtp-serial-num"),
+    ("wtp_enet_mac", "wtp-enet-mac"),
+    ("radio_slots", "radio-slots-in-use"),
+    ("model", "model"),
+    ("num_slots", "num-slots"),
+    ("sw_version", "sw-version"),
+    ("location", "location"),
+    ("r_policy_tag", "resolved-policy-tag"),
+    ("r_site_tag", "resolved-site-tag"),
+    ("r_rf_tag", "resolved-rf-tag"),
+    ("site_tag_name", "site-tag-name"),
+    ("ap_profile", "ap-profile"),
+    ("rf_tag_name", "rf-tag-name"),
 ]
 
 AP_COLUMNS = ["reply_id", "seq"] + [f for f, _ in AP_LEAVES] + ["wlc"]
+LANDING_COLUMNS = ["reply_id", "seq", "wlc", "wlc_site", "polled_at", "landed_at"]
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def _schema_ddl() -> str:
-    """Nested DDL schema built from the leaf paths."""
-    tree: dict = {}
-    for _, path in AP_LEAVES:
-        node = tree
-        parts = path.split(".")
-        for p in parts[:-1]:
-            node = node.setdefault(p, {})
-        node[parts[-1]] = None
-
-    def render(node: dict) -> str:
-        fields = []
-        for name, child in node.items():
-            typ = "string" if child is None else f"struct<{render(child)}>"
-            fields.append(f"`{name}`: {typ}")
-        return ", ".join(fields)
+def leaf_texts(xml: str | None) -> dict[str, str] | None:
+    """The first text of every leaf element by local name; None if ``xml`` is not well-formed."""
+    found: dict[str, str] = {}
+    leaf: list[str] = []     # name and text pieces of the element just opened
 
-    return render(tree) + ", _corrupt_record: string"
+    def opened(name: str, _attributes: dict) -> None:
+        leaf[:] = [name.rpartition(":")[2]]
 
+    def closed(_name: str) -> None:
+        if len(leaf) > 1:
+            found.setdefault(leaf[0], "".join(leaf[1:]))
+        leaf.clear()
 
-XML_SCHEMA = "struct<" + _schema_ddl() + ">"
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler = opened
+    parser.EndElementHandler = closed
+    parser.CharacterDataHandler = lambda text: leaf and leaf.append(text)
+    try:
+        parser.Parse(xml or "", True)
+    except expat.ExpatError:
+        return None
+    return found
 
 
-def _leaf(path: str) -> Column:
-    return F.col("_x." + ".".join(f"`{p}`" for p in path.split(".")))
+def parse(replies: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """The landing columns, the chosen record ``fields`` (default all) and ``malformed``."""
+    ship_package(replies.sparkSession)
+    leaves = [(f, leaf) for f, leaf in AP_LEAVES if fields is None or f in fields]
+    texts = [f for f, _ in leaves] + ["malformed"]
+    schema = T.StructType([replies.schema[c] for c in LANDING_COLUMNS] + [T.StructField(f, T.StringType())
+                                                                          for f in texts])
 
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = batch.column("xml").to_pylist()
+            found = [leaf_texts(xml) for xml in raw]
+            columns = [batch.column(c) for c in LANDING_COLUMNS]
+            columns += [pa.array([(f or {}).get(leaf) for f in found], pa.string()) for _, leaf in leaves]
+            columns.append(pa.array([(xml or "") if f is None else None for xml, f in zip(raw, found)], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, LANDING_COLUMNS + texts)
 
-def distinct_elements(replies: DataFrame) -> DataFrame:
-    """One row per (reply_id, seq); rows equal in both are copies."""
-    return replies.dropDuplicates(["reply_id", "seq"])
+    return replies.select(*LANDING_COLUMNS, "xml").mapInArrow(parse_batches, schema)
 
 
-def parse(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Flatten each element into the AP record plus a ``well_formed`` flag."""
-    keep = keep or ["reply_id", "seq", "wlc", "wlc_site", "polled_at", "landed_at"]
-    parsed = elements.select(*keep, F.from_xml("xml", XML_SCHEMA, XML_OPTIONS).alias("_x"))
-    return parsed.select(*keep, *[_leaf(p).alias(f) for f, p in AP_LEAVES],
-                         F.col("_x._corrupt_record").isNull().alias("well_formed"))
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """AP records, one per (reply_id, seq); rows equal in both are copies."""
+    return parsed.where(F.col("malformed").isNull()).drop("malformed").dropDuplicates(["reply_id", "seq"])
 
 
 def records(replies: DataFrame) -> DataFrame:
     """Parsed, well-formed AP records of distinct elements, with landing columns."""
-    return parse(distinct_elements(replies)).where("well_formed").drop("well_formed")
+    return well_formed(parse(replies))
 
 
-def ingest(replies: DataFrame) -> DataFrame:
-    return records(replies).select(*AP_COLUMNS)
+def reports(replies: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Well-formed records with re-landed copies left in, for jobs that copies cannot change."""
+    return parse(replies, fields).where(F.col("malformed").isNull()).drop("malformed")
 
 
-def quarantine(replies: DataFrame) -> DataFrame:
+def malformed(parsed: DataFrame) -> DataFrame:
     """Distinct elements that are not well-formed XML, with their raw text."""
-    elements = distinct_elements(replies)
-    flagged = elements.select("reply_id", "seq", "wlc", "xml",
-                              F.from_xml("xml", XML_SCHEMA, XML_OPTIONS).alias("_x"))
-    return flagged.where(F.col("_x._corrupt_record").isNotNull()).drop("_x")
+    return (parsed.where(F.col("malformed").isNotNull())
+            .select("reply_id", "seq", "wlc", F.col("malformed").alias("xml")).dropDuplicates(["reply_id", "seq"]))
+
+
+def quarantine(replies: DataFrame) -> DataFrame:
+    return malformed(parse(replies, []))
 
 
 def leaf_values(replies: DataFrame, tag: str) -> DataFrame:
@@ -100,7 +122,6 @@ def leaf_values(replies: DataFrame, tag: str) -> DataFrame:
     if not tag.replace("-", "").replace("_", "").replace(".", "").isalnum():
         raise ValueError(f"not an element name: {tag!r}")
     xpath = f"//*[local-name()='{tag}']/text()"
-    elements = distinct_elements(replies).select(
-        "xml", F.from_xml("xml", "struct<_corrupt_record: string>", XML_OPTIONS).alias("_x"))
-    return (elements.where(F.col("_x._corrupt_record").isNull())
-            .select(F.explode(F.xpath(F.col("xml"), F.lit(xpath))).alias("value")))
+    broken = F.from_xml("xml", "struct<_corrupt_record: string>", XML_OPTIONS)["_corrupt_record"].isNotNull()
+    found = replies.select("reply_id", "seq", F.when(~broken, F.xpath(F.col("xml"), F.lit(xpath))).alias("values"))
+    return found.dropDuplicates(["reply_id", "seq"]).select(F.explode("values").alias("value"))

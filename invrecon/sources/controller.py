@@ -32,19 +32,23 @@ RECORD_COLUMNS = ["reply_id", "position", "controller", "fetched_at", "hostname"
                   "managementIpAddress", "platformId", "type", "role", "family", "serialNumber"]
 
 
-def distinct_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply_id (re-landed copies are equal rows)."""
-    return replies.dropDuplicates(["reply_id"])
+def entries(replies: DataFrame) -> DataFrame:
+    """One row per response entry with its position, re-landed copies included."""
+    exploded = replies.select("reply_id", "controller", "fetched_at", "landed_at",
+                              F.posexplode("response").alias("position", "e"))
+    return exploded.select("reply_id", F.col("position").cast("int").alias("position"),
+                           "controller", "fetched_at", "landed_at",
+                           *[F.col(f"e.{f}").alias(f) for f in ENTRY_FIELDS])
+
+
+def once(recs: DataFrame) -> DataFrame:
+    """Entries of a reply that landed more than once, counted once."""
+    return recs.dropDuplicates(["reply_id", "position"])
 
 
 def records(replies: DataFrame) -> DataFrame:
     """One row per response entry of distinct replies, with its position."""
-    exploded = distinct_replies(replies).select(
-        "reply_id", "controller", "fetched_at", "landed_at",
-        F.posexplode("response").alias("position", "e"))
-    return exploded.select("reply_id", F.col("position").cast("int").alias("position"),
-                           "controller", "fetched_at", "landed_at",
-                           *[F.col(f"e.{f}").alias(f) for f in ENTRY_FIELDS])
+    return once(entries(replies))
 
 
 def ingest(replies: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def filter_family(recs: DataFrame, family: str = SWITCH_FAMILY) -> DataFrame:
 
 
 def switch_records(replies: DataFrame, family: str = SWITCH_FAMILY) -> DataFrame:
-    return filter_family(records(replies), family)
+    return once(filter_family(entries(replies), family))
 
 
 def with_device_key(recs: DataFrame) -> DataFrame:
@@ -65,16 +69,14 @@ def with_device_key(recs: DataFrame) -> DataFrame:
 
 
 def read_reply_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read landed JSON replies with a declared schema.
+    """Read landed JSON replies, one a line, with a declared schema.
 
-    Returns ``(good, quarantined)``: replies that parse, and the raw text of
-    those that do not.
+    Returns ``(good, quarantined)``: replies that parse and carry a reply id,
+    and the raw text of every other line that is not blank.
     """
     schema = T.StructType(REPLY_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-    df = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
-    bad = df.where(F.col("_corrupt_record").isNotNull()).select(
-        F.col("_metadata.file_path").alias("source_file"), "_corrupt_record")
-    good = df.where(F.col("_corrupt_record").isNull() & F.col("reply_id").isNotNull()) \
-        .drop("_corrupt_record")
-    return good, bad
+    lines = spark.read.text(path).where(F.trim("value") != "").select(
+        F.col("_metadata.file_path").alias("source_file"), "value",
+        F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("r"))
+    usable = F.col("r._corrupt_record").isNull() & F.col("r.reply_id").isNotNull()
+    return lines.where(usable).select("r.*").drop("_corrupt_record"), lines.where(~usable).select("source_file", "value")

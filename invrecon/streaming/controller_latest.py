@@ -62,9 +62,9 @@ def current(spark: SparkSession, state: str) -> DataFrame:
         "fetched_at", "n_replies")
 
 
-def land_in_order(replies: DataFrame, path: str, files: int = 4) -> None:
-    """Land a reply table as several files in landed_at order (to drive a stream)."""
-    replies.repartitionByRange(files, "landed_at").sortWithinPartitions("landed_at") \
+def land_in_order(replies: DataFrame, path: str) -> None:
+    """Land a reply table in landed_at order, in as many files as its size needs (to drive a stream)."""
+    replies.repartitionByRange("landed_at").sortWithinPartitions("landed_at") \
         .write.mode("errorifexists").parquet(path)
 
 
