@@ -21,8 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invrecon.llm.storage import saved
-from invrecon.session import ship_package
+from invrecon.session import saved, ship_package
 from invrecon.sources.tables import read_table
 
 MIN_WORDS = 50

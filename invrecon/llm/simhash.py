@@ -25,9 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invrecon.llm.components import connected_components
-from invrecon.llm.storage import saved
-from invrecon.session import ship_package
+from invrecon.operators.components import connected_components
+from invrecon.session import saved, ship_package
 from invrecon.sources.tables import read_table
 
 BITS = 64

@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invrecon.llm.storage import saved
-from invrecon.session import ship_package
+from invrecon.session import saved, ship_package
 from invrecon.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000     # labelled documents that are looked at

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from invrecon.llm.storage import saved
-from invrecon.session import ship_package
+from invrecon.session import saved, ship_package
 from invrecon.sources.tables import read_table
 
 K = 5
