@@ -9,11 +9,9 @@ Three ways to find a label's type, cheapest first:
 * fuzzy ranking (every label scored against every catalog type), which only
   feeds review sheets and people's rank choices.
 
-Scoring runs in Spark tasks over partitions of distinct labels. The catalog of
-device types is a bounded dimension (it does not grow with the feeds); when its
-row count is under ``BROADCAST_TYPES`` it is broadcast once to every executor.
-Beyond that bound the labels and the catalog are split into blocks and scored
-block by block (a co-grouped shuffle), keeping a partial top-k per block.
+Labels and catalog are cut into small blocks, and every pair of blocks is
+scored on its own, so that neither side has to fit into one task. The best of
+all blocks are merged per label.
 """
 
 from __future__ import annotations
@@ -29,18 +27,15 @@ from pyspark.sql.window import Window
 
 from invrecon.functions.score import score_matrix
 from invrecon.functions.text import series
-from invrecon.session import ship_package
+from invrecon.session import materialize, ship_package
 
-BROADCAST_TYPES = 200_000     # largest catalog (rows) broadcast to executors
-LABEL_CHUNK = 256             # labels scored together in one numpy block
-BLOCK_TYPES = 200_000         # catalog rows per block beyond the broadcast bound
-BLOCK_LABELS = 20_000         # labels per block beyond the broadcast bound
+BLOCK_TYPES = 1_000     # catalog rows in a block, on average
+BLOCK_LABELS = 128      # labels in a block, on average
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("device_type_id", T.LongType()),
     T.StructField("score", T.IntegerType()),
-    T.StructField("rank", T.IntegerType()),
     T.StructField("contains", T.BooleanType()),
     T.StructField("is_equal", T.BooleanType()),
     T.StructField("model", T.StringType()),
@@ -62,101 +57,59 @@ def catalog_targets(device_types: DataFrame, target: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- ranking
 
-def _rank_block(labels: list, ids: np.ndarray, models: np.ndarray, targets: np.ndarray,
-                k: int | None) -> pd.DataFrame:
-    """Rank the (model, id)-sorted catalog for each label; keep the first k."""
-    frames = []
-    n_types = len(ids)
-    keep = n_types if k is None else min(k, n_types)
-    if keep == 0 or not labels:
-        return pd.DataFrame(columns=[f.name for f in CANDIDATE_SCHEMA.fields])
-    tlist = targets.tolist()
-    for start in range(0, len(labels), LABEL_CHUNK):
-        chunk = labels[start:start + LABEL_CHUNK]
-        scores = score_matrix(chunk, tlist)
-        # The catalog is sorted by (model, id), so a stable sort on the score
-        # gives score descending, then model, then id.
-        order = np.argsort(-scores.astype(np.int32), axis=1, kind="stable")[:, :keep]
-        top_scores = np.take_along_axis(scores, order, axis=1)
-        lab = np.repeat(np.array(chunk, dtype=object), keep)
-        tgt = targets[order.ravel()]
-        frames.append(pd.DataFrame({
-            "label": lab,
-            "device_type_id": ids[order.ravel()],
-            "score": top_scores.ravel().astype(np.int32),
-            "rank": np.tile(np.arange(1, keep + 1, dtype=np.int32), len(chunk)),
-            "contains": top_scores.ravel() == 100,
-            "is_equal": tgt == lab,
-            "model": models[order.ravel()],
-            "target": tgt,
-        }))
-    return pd.concat(frames, ignore_index=True)
-
-
-def spread(labels: DataFrame) -> DataFrame:
-    """Hash-spread distinct labels over the shuffle partitions before scoring.
-
-    Scoring costs labels x catalog, far more than the label rows weigh, so the
-    partitions are fixed by number: adaptive execution would otherwise merge the
-    small label shuffle into one or two partitions and score them in one task.
-    The partitioning expression differs from the label aggregation's own, so
-    the optimizer keeps this exchange instead of folding it into that one.
+def _score_block(labels: list, types: pd.DataFrame, k: int | None) -> pd.DataFrame:
+    """Every label's scores against the ``types`` of one block, or its ``k`` best of them."""
+    types = types.sort_values(["model", "id"], na_position="first")
+    keep = len(types) if k is None else min(k, len(types))
+    targets = types["target"].to_numpy()
+    scores = score_matrix(labels, targets.tolist())
+    # A stable sort on the score leaves equal ones in the order of model, then id.
+    order = np.argsort(-scores.astype(np.int32), axis=1, kind="stable")[:, :keep]
+    top = np.take_along_axis(scores, order, axis=1).ravel().astype(np.int32)
+    order = order.ravel()
+    label = np.repeat(np.array(labels, dtype=object), keep)
+    return pd.DataFrame({
+        "label": label, "device_type_id": types["id"].to_numpy()[order], "score": top, "contains": top == 100,
+        "is_equal": targets[order] == label, "model": types["model"].to_numpy()[order], "target": targets[order]})
+
+
+def score_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
+    """Every label scored against every catalog type, as :data:`CANDIDATE_SCHEMA` rows.
+
+    With ``k``, only the ``k`` best of each block of the catalog, which hold
+    the ``k`` best of all. ``labels`` has a ``label`` column of distinct
+    labels; ``catalog`` is ``(id, model, target)``.
     """
-    n = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return labels.repartition(n, F.xxhash64("label"))
+    spark = labels.sparkSession
+    ship_package(spark)
+    labels = materialize(labels.select("label").where(F.col("label").isNotNull()))
+    label_blocks = max(1, math.ceil(labels.count() / BLOCK_LABELS))
+    type_blocks = max(1, math.ceil(catalog.count() / BLOCK_TYPES))
+    # Scoring costs far more than the rows weigh. A fixed number of partitions keeps adaptive execution from
+    # merging the blocks into few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pair = ["_label_block", "_type_block"]
 
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-def _sorted_catalog(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = sorted(rows, key=lambda r: (r[1], r[0]))
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    models = np.array([r[1] for r in rows], dtype=object)
-    targets = np.array([r[2] for r in rows], dtype=object)
-    return ids, models, targets
+    asked = (labels.withColumn(pair[0], F.pmod(F.xxhash64("label"), F.lit(label_blocks)).cast("int"))
+             .withColumn(pair[1], every(type_blocks)).repartition(tasks, *pair))
+    held = (catalog.select("id", "model", "target")
+            .withColumn(pair[1], F.pmod(F.xxhash64("id"), F.lit(type_blocks)).cast("int"))
+            .withColumn(pair[0], every(label_blocks)).repartition(tasks, *pair))
 
+    def score_block(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        return _score_block(asked["label"].tolist(), held, k)
 
-def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
-    """Every label's catalog candidates ranked by score, model, id; the first k if given.
+    return asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(score_block, CANDIDATE_SCHEMA)
 
-    ``labels`` has a ``label`` column of distinct labels; ``catalog`` is
-    ``(id, model, target)``. Returns :data:`CANDIDATE_SCHEMA` rows.
-    """
-    spark = labels.sparkSession
-    ship_package(spark)
-    labels = spread(labels.select("label").where(F.col("label").isNotNull()))
-    n_types = catalog.count()
-    if n_types <= BROADCAST_TYPES:
-        rows = catalog.select("id", "model", "target").collect()
-        shared = spark.sparkContext.broadcast(_sorted_catalog([tuple(r) for r in rows]))
-
-        def score_partition(batches):
-            ids, models, targets = shared.value
-            for pdf in batches:
-                yield _rank_block(pdf["label"].tolist(), ids, models, targets, k)
-
-        return labels.mapInPandas(score_partition, CANDIDATE_SCHEMA)
-    return _rank_blocked(labels, catalog, k, n_types)
-
-
-def _rank_blocked(labels: DataFrame, catalog: DataFrame, k: int | None, n_types: int) -> DataFrame:
-    """Block-by-block ranking for a catalog beyond the broadcast bound."""
-    n_labels = labels.count()
-    c_blocks = max(1, math.ceil(n_types / BLOCK_TYPES))
-    l_blocks = max(1, math.ceil(n_labels / BLOCK_LABELS))
-    lab = (labels.withColumn("_lb", F.pmod(F.xxhash64("label"), F.lit(l_blocks)))
-           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))))
-    cat = (catalog.withColumn("_cb", F.pmod(F.xxhash64("id"), F.lit(c_blocks)))
-           .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(l_blocks - 1)))))
-
-    def score_block(lab_pdf: pd.DataFrame, cat_pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, models, targets = _sorted_catalog(
-            list(zip(cat_pdf["id"], cat_pdf["model"], cat_pdf["target"])))
-        return _rank_block(lab_pdf["label"].tolist(), ids, models, targets, k)
-
-    partial = (lab.groupBy("_lb", "_cb").cogroup(cat.groupBy("_lb", "_cb"))
-               .applyInPandas(score_block, CANDIDATE_SCHEMA))
-    w = Window.partitionBy("label").orderBy(F.desc("score"), "model", "device_type_id")
-    ranked = partial.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k) if k is not None else ranked
+
+def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
+    """:func:`score_candidates` with ``rank``, by score, model, id; the first ``k`` if given."""
+    best_first = Window.partitionBy("label").orderBy(F.desc("score"), "model", "device_type_id")
+    ranked = score_candidates(labels, catalog, k).withColumn("rank", F.row_number().over(best_first))
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
 def best_candidates(ranked: DataFrame) -> DataFrame:
@@ -286,12 +239,13 @@ PAIR_SCHEMA = T.StructType([
 
 
 def blocked_candidates(labels: DataFrame, catalog: DataFrame, k: int = 10, n: int = 3) -> DataFrame:
-    """Approximate top-k per label, scoring only types that share a character n-gram.
+    """Approximate top-k per label, scoring only types that share a character n-gram or contain one another.
 
     Blocking is an equi-join on n-grams, so the work grows with the number of
-    sharing pairs rather than labels x catalog. A type sharing no n-gram with
-    the label is never a candidate, which is where the result may differ from
-    the exhaustive ranking.
+    sharing pairs rather than labels x catalog. Contained values, which score
+    100, are found at any length. Other types that share no n-gram with the
+    label are never candidates, which is where the result may differ from the
+    exhaustive ranking.
     """
     from invrecon.functions.score import score_pairs
     ship_package(labels.sparkSession)
@@ -300,7 +254,8 @@ def blocked_candidates(labels: DataFrame, catalog: DataFrame, k: int = 10, n: in
     cat = catalog.where(F.length("target") > 0)
     cat_grams = cat.select(F.col("id").alias("device_type_id"), "model", "target",
                            F.explode(_ngrams(F.col("target"), n)).alias("_g"))
-    pairs = lab_grams.join(cat_grams, "_g").drop("_g").dropDuplicates(["label", "device_type_id"])
+    pairs = (lab_grams.join(cat_grams, "_g").drop("_g").unionByName(containment_pairs(lab, cat))
+             .dropDuplicates(["label", "device_type_id"]))
 
     def score_batches(batches):
         for pdf in batches:

@@ -38,29 +38,28 @@ def distinct_labels_controller(spark: SparkSession, root: str) -> DataFrame:
     return controller_import.labels(_replies(spark, root))
 
 
-def _ranked(spark: SparkSession, root: str, k: int | None) -> DataFrame:
-    labels = controller_import.labels(_replies(spark, root)).select("label")
-    catalog = matching.catalog_targets(read_table(spark, root, "device_types"), "part_number")
-    return matching.rank_candidates(labels, catalog, k)
+def _labels_and_types(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return (controller_import.labels(_replies(spark, root)).select("label"),
+            matching.catalog_targets(read_table(spark, root, "device_types"), "part_number"))
 
 
 def fuzzy_score_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Every switch label scored against every catalog part number."""
-    return _ranked(spark, root, None).select("label", "device_type_id", "score", "contains", "is_equal")
+    return matching.score_candidates(*_labels_and_types(spark, root)).select(
+        "label", "device_type_id", "score", "contains", "is_equal")
 
 
 def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _ranked(spark, root, None).select("label", "device_type_id", "score", "rank")
+    return matching.rank_candidates(*_labels_and_types(spark, root)).select("label", "device_type_id", "score", "rank")
 
 
 def top_k_candidates(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return _ranked(spark, root, k).select("label", "rank", "device_type_id", "score")
+    return matching.rank_candidates(*_labels_and_types(spark, root), k).select(
+        "label", "rank", "device_type_id", "score")
 
 
 def best_candidate(spark: SparkSession, root: str) -> DataFrame:
-    labels = controller_import.labels(_replies(spark, root)).select("label")
-    catalog = matching.catalog_targets(read_table(spark, root, "device_types"), "part_number")
-    return matching.best_candidates_top1(labels, catalog)
+    return matching.best_candidates_top1(*_labels_and_types(spark, root))
 
 
 def propose_controller_import(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +152,7 @@ def location_directory(spark: SparkSession, root: str) -> DataFrame:
 
 def blocked_candidate_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Fast approximate top-k candidates per switch label via trigram blocking."""
-    labels = controller_import.labels(_replies(spark, root)).select("label")
-    catalog = matching.catalog_targets(read_table(spark, root, "device_types"), "part_number")
-    return matching.blocked_candidates(labels, catalog, k)
+    return matching.blocked_candidates(*_labels_and_types(spark, root), k)
 
 
 def read_edited_sheets(spark: SparkSession, root: str) -> DataFrame:

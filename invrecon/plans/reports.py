@@ -34,12 +34,6 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
             F.lit("model").alias("kind"), F.lit(feed).alias("feed"), F.col("label").alias("item"),
             F.col("n_rows").alias("n_blocked")))
     recs = ctl_source.switch_records(t("controller_replies"))
-    ctl_types = controller_import.type_decisions(recs, decisions, types)
-    ctl_labels = controller_import.labels(t("controller_replies"))
-    pending_types = ctl_labels.join(ctl_types.select("label", "type_state"), "label", "left") \
-        .where(F.coalesce(F.col("type_state"), F.lit("pending")) == "pending")
-    parts.append(pending_types.select(F.lit("model").alias("kind"), F.lit("controller").alias("feed"),
-                                      F.col("label").alias("item"), F.col("n_rows").alias("n_blocked")))
     located = controller_import.location_decisions(recs, decisions, t("site_locations"))
     parts.append(located.where((F.col("location_state") == "pending") & F.col("device_key").isNotNull())
                  .groupBy("device_key").agg(F.count(F.lit(1)).alias("n_blocked"))

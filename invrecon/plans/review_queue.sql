@@ -87,15 +87,9 @@ ap_pending AS (
 replies AS (SELECT DISTINCT ON (reply_id) reply_id, response FROM controller_replies),
 ctl_entries AS (SELECT unnest(response) AS e FROM replies),
 ctl AS (
-    SELECT e.hostname || '/' || e.managementIpAddress AS device_key, e.platformId AS label
+    SELECT e.hostname || '/' || e.managementIpAddress AS device_key
     FROM ctl_entries WHERE e.family = 'Switches and Hubs'
 ),
-type_ok AS (
-    SELECT key AS label FROM final
-    WHERE sheet = 'model_by_id' AND regexp_matches(trim(value), '^[+-]?[0-9]+$')
-      AND (TRY_CAST(trim(value) AS BIGINT) = 99999
-           OR TRY_CAST(trim(value) AS BIGINT) IN (SELECT id FROM device_types))
-),
 location_ok AS (
     SELECT f.key AS device_key FROM final f JOIN site_locations l
       ON regexp_matches(trim(f.value), '^[+-]?[0-9]+$') AND l.id = TRY_CAST(trim(f.value) AS BIGINT)
@@ -116,9 +110,6 @@ SELECT 'model' AS kind, 'csv' AS feed, label AS item, n AS n_blocked FROM csv_pe
 UNION ALL
 SELECT 'model', 'ap', label, n FROM ap_pending
 UNION ALL
-SELECT 'model', 'controller', label, count(*) FROM ctl
-WHERE label IS NOT NULL AND label NOT IN (SELECT label FROM type_ok) GROUP BY label
-UNION ALL
 SELECT 'location', 'controller', device_key, count(*) FROM ctl
 WHERE device_key IS NOT NULL AND device_key NOT IN (SELECT device_key FROM location_ok) GROUP BY device_key
 UNION ALL

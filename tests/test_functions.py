@@ -42,7 +42,7 @@ def test_containment_scores_100_and_case_matters():
     assert score_pair("sx7300-48p", "SX7300-48P") < 100
 
 
-def test_long_strings_use_the_fallback():
+def test_long_strings():
     a = "A" * 70 + "B"
     assert score_matrix([a], [a + "C"])[0, 0] == 100
     assert score_pairs([a], [a])[0] == 100
@@ -68,6 +68,12 @@ def test_pairs_match_matrix(pairs):
     assert score_pairs(a, b).tolist() == [score_pair(x, y) for x, y in pairs]
 
 
+@settings(max_examples=20, deadline=None)
+@given(st.text("AB-", min_size=60, max_size=140), st.text("AB-", min_size=60, max_size=140))
+def test_long_strings_match_definition(a, b):
+    assert score_pairs([a], [b]).tolist() == score_matrix([a], [b])[0].tolist() == [score_pair(a, b)]
+
+
 def test_lcs_basics():
     assert lcs_length("ABCBDAB", "BDCABA") == 4
     assert lcs_length("", "A") == 0

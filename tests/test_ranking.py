@@ -56,12 +56,10 @@ def test_fuzzy_flags_match_definition(spark, small_dir):
         assert r.score == score_pair(r.label, pn)
 
 
-def test_blocked_ranking_beyond_the_broadcast_bound_is_the_same(spark, small_dir, monkeypatch):
+def test_ranking_does_not_depend_on_the_size_of_blocks(spark, small_dir, monkeypatch):
     from invrecon.operators import matching
     want = {(r.label, r.rank): (r.device_type_id, r.score)
             for r in controller_jobs.top_k_candidates(spark, small_dir, k=5).collect()}
-    # Force the co-grouped block path: no broadcast, several catalog and label blocks.
-    monkeypatch.setattr(matching, "BROADCAST_TYPES", 0)
     monkeypatch.setattr(matching, "BLOCK_TYPES", 7)
     monkeypatch.setattr(matching, "BLOCK_LABELS", 5)
     got = {(r.label, r.rank): (r.device_type_id, r.score)
@@ -69,6 +67,15 @@ def test_blocked_ranking_beyond_the_broadcast_bound_is_the_same(spark, small_dir
     assert got == want
 
 
+def test_blocked_search_finds_contained_values_of_any_length(spark):
+    from invrecon.operators import matching
+    labels = spark.createDataFrame([("X2",), ("WS-X2-48",)], "label string")
+    catalog = spark.createDataFrame([(1, "a", "WS-X2-48"), (2, "b", "X2"), (3, "c", "Q")],
+                                    "id long, model string, target string")
+    got = {(r.label, r.device_type_id, r.score) for r in matching.blocked_candidates(labels, catalog).collect()}
+    assert got == {("X2", 1, 100), ("X2", 2, 100), ("WS-X2-48", 1, 100), ("WS-X2-48", 2, 100)}
+
+
 def test_blocked_search_recalls_the_exhaustive_top_ten(spark, mid_dir):
     exhaustive = {(r.label, r.device_type_id)
                   for r in controller_jobs.top_k_candidates(spark, mid_dir, k=10).collect()}
