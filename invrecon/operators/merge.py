@@ -99,6 +99,14 @@ def ensure_roles(role_names: DataFrame, roles: DataFrame) -> DataFrame:
         created.alias("created"))
 
 
-def role_rows(ensured: DataFrame) -> DataFrame:
+def with_unique_slugs(rows: DataFrame, taken: DataFrame, *scope: str) -> DataFrame:
+    """``rows`` with a suffix on every slug that is empty, in ``taken`` or another name's, within its ``scope``."""
+    scoped = [c.withColumn("_scope", F.lit(1)) for c in (rows, taken)]
+    checked = _slug_checks(*scoped, ["_scope", *scope])
+    return checked.withColumn("slug", _unique_slug("slug", "rejected", *scope, "name")).select(*rows.columns)
+
+
+def role_rows(ensured: DataFrame, roles: DataFrame) -> DataFrame:
     """Catalog rows for the roles :func:`ensure_roles` creates."""
-    return ensured.where("created").select(F.col("role_id").alias("id"), F.col("role").alias("name"), "slug")
+    new = ensured.where("created").select(F.col("role_id").alias("id"), F.col("role").alias("name"), "slug")
+    return with_unique_slugs(new, roles)

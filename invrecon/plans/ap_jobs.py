@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from invrecon.functions.text import series
 from invrecon.operators import matching, merge, reconcile
 from invrecon.plans import ap_import, models
-from invrecon.session import fresh_dir, saved
+from invrecon.session import fresh_dir, materialize, saved
+from invrecon.sinks import files
+from invrecon.sinks.store import append
 from invrecon.sources import ap as ap_source
 from invrecon.sources import catalog as catalog_source
+from invrecon.sources.store import read_store
 from invrecon.sources.tables import read_table
 
 
@@ -182,13 +185,22 @@ def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ model resolution
 
-def resolve_models(spark: SparkSession, root: str, feed: str = "csv") -> DataFrame:
-    """Each distinct label of a feed: stored, auto, chosen, create or pending."""
-    from invrecon.sources.tables import read_table as rt
-    labels = models.feed_labels(feed, sheet_raw=rt(spark, root, "inventory_sheet"),
-                                ap_replies=rt(spark, root, "ap_replies"))
-    out = models.resolve(labels, rt(spark, root, "model_mappings"), rt(spark, root, "device_types"),
-                         rt(spark, root, "review_decisions"), feed)
+def resolve_models(spark: SparkSession, root: str, feed: str = "csv", store_path: str | None = None) -> DataFrame:
+    """Each distinct label of a feed: stored, auto, chosen, create or pending.
+
+    New automatic and chosen matches are appended to the match store at
+    ``store_path``, whose earlier entries count as stored. Without a path they
+    go to a new folder.
+    """
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    known, types = t("model_mappings"), t("device_types")
+    if store_path and files.has_files(spark, store_path):
+        known = known.unionByName(read_store(spark, [store_path]))
+    labels = models.feed_labels(feed, sheet_raw=t("inventory_sheet"), ap_replies=t("ap_replies"))
+    out = materialize(models.resolve(labels, known, types, t("review_decisions"), feed))
+    append(models.new_store_rows(out, known, types, feed), store_path or fresh_dir(spark, "match-store"))
     return out.select("label", "state", "device_type_id", "n_rows")
 
 

@@ -92,8 +92,10 @@ def type_decisions(recs: DataFrame, decisions: DataFrame, device_types: DataFram
     """Per label: state (mapped, create, pending) and the type id it resolves to.
 
     ``99999`` creates a type once per label from the first record carrying it
-    (model from the record's type, part number the label); when the maker
-    already has that model, its id is used instead.
+    (``new_model``: the record's type; part number the label); when the maker
+    already has that model, its id is used instead. Where the record has no
+    type, the catalog's ``model`` is the label, so that devices never point at a
+    type that isn't created.
     """
     final = final_decisions(decisions, "model_by_id").select(
         F.col("key").alias("label"), trimmed_whole_number("value").alias("value_id"))
@@ -102,31 +104,31 @@ def type_decisions(recs: DataFrame, decisions: DataFrame, device_types: DataFram
     first_rec = (recs.where(F.col("platformId").isNotNull())
                  .groupBy(F.col("platformId").alias("label"))
                  .agg(F.min_by("type", F.struct(*RECORD_ORDER)).alias("new_model")))
-    existing = device_types.select(F.col("manufacturer").alias("_m"), F.col("model").alias("new_model"),
+    existing = device_types.select(F.col("manufacturer").alias("_m"), "model",
                                    F.col("id").alias("_existing_id"))
     created = (d.where(F.col("value_id") == CREATE_TYPE_ID).join(first_rec, "label", "left")
-               .withColumn("_m", F.lit(maker))
-               .join(existing, ["_m", "new_model"], "left")
+               .withColumn("_m", F.lit(maker)).withColumn("model", F.coalesce("new_model", "label"))
+               .join(existing, ["_m", "model"], "left")
                .withColumn("new_id", F.coalesce("_existing_id",
-                                                stable_id("device_types", "_m", "new_model")))
-               .select("label", "new_model", "new_id", F.col("_existing_id").isNotNull().alias("exists")))
+                                                stable_id("device_types", "_m", "model")))
+               .select("label", "new_model", "model", "new_id", F.col("_existing_id").isNotNull().alias("exists")))
     out = d.join(created, "label", "left")
     state = (F.when(F.col("value_id") == CREATE_TYPE_ID, "create")
              .when(F.col("_known"), "mapped").otherwise("pending"))
     type_id = (F.when(state == "create", F.col("new_id"))
                .when(state == "mapped", F.col("value_id")))
     return out.select("label", state.alias("type_state"), type_id.alias("device_type_id"),
-                      "new_model", "exists")
+                      "new_model", "model", "exists")
 
 
-def new_device_types(types: DataFrame, maker: str = DEFAULT_MAKER) -> DataFrame:
+def new_device_types(types: DataFrame, known: DataFrame, maker: str = DEFAULT_MAKER) -> DataFrame:
     """Catalog rows for the types marked for creation that do not exist yet (once per model)."""
-    rows = (types.where((F.col("type_state") == "create") & ~F.col("exists")
-                        & F.col("new_model").isNotNull())
+    rows = (types.where((F.col("type_state") == "create") & ~F.col("exists"))
             .groupBy(F.col("device_type_id").alias("id"))
-            .agg(F.min(F.struct("label", "new_model")).alias("_f")))
-    return rows.select("id", F.lit(maker).alias("manufacturer"), F.col("_f.new_model").alias("model"),
-                       slug(F.col("_f.new_model")).alias("slug"), F.col("_f.label").alias("part_number"))
+            .agg(F.min(F.struct("label", "model")).alias("_f")))
+    named = rows.select("id", F.lit(maker).alias("manufacturer"), F.col("_f.model").alias("name"),
+                        slug(F.col("_f.model")).alias("slug"), F.col("_f.label").alias("part_number"))
+    return merge.with_unique_slugs(named, known, "manufacturer").withColumnRenamed("name", "model")
 
 
 def location_decisions(recs: DataFrame, decisions: DataFrame, locations: DataFrame) -> DataFrame:
@@ -221,8 +223,9 @@ def inserts(run: ControllerRun, catalog: Catalog, maker: str = DEFAULT_MAKER) ->
                              F.lit(INTERFACE_NAME).alias("name"), F.lit("virtual").alias("type"),
                              F.lit(True).alias("enabled"))
     return {
-        "device_types": check_new_ids(new_device_types(run.types, maker), catalog.device_types.select("id")),
-        "device_roles": check_new_ids(merge.role_rows(run.roles), catalog.device_roles.select("id")),
+        "device_types": check_new_ids(new_device_types(run.types, catalog.device_types, maker),
+                                      catalog.device_types.select("id")),
+        "device_roles": check_new_ids(merge.role_rows(run.roles, catalog.device_roles), catalog.device_roles.select("id")),
         "devices": check_new_ids(device_rows, catalog.devices.select("id")),
         "interfaces": check_new_ids(iface_rows, catalog.interfaces.select("id")),
         "ip_addresses": check_new_ids(ip_rows, catalog.ip_addresses.select("id")),

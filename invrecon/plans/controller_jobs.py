@@ -62,12 +62,16 @@ def best_candidate(spark: SparkSession, root: str) -> DataFrame:
     return matching.best_candidates_top1(*_labels_and_types(spark, root))
 
 
-def propose_controller_import(spark: SparkSession, root: str) -> DataFrame:
-    """Stage 1: write both review sheets; return the proposed candidates."""
+def propose_controller_import(spark: SparkSession, root: str, sheets: str | None = None) -> DataFrame:
+    """Stage 1: write both review sheets into the folder ``sheets``; return the proposed candidates.
+
+    A sheet that exists is never overwritten, as it may have been edited.
+    Without ``sheets``, they go to a new folder.
+    """
     replies = _replies(spark, root)
     proposed = controller_import.proposals(replies, read_table(spark, root, "device_types"))
     proposed = proposed.checkpoint()
-    out = fresh_dir(spark, "controller-review")
+    out = sheets or fresh_dir(spark, "controller-review")
     write_sheet(controller_import.model_review_text(proposed), "sheet_text", ["label"],
                 f"{out}/model_review")
     rows = controller_import.location_review_rows(replies, read_table(spark, root, "site_locations"),
@@ -76,15 +80,20 @@ def propose_controller_import(spark: SparkSession, root: str) -> DataFrame:
     return proposed
 
 
-def write_model_review(spark: SparkSession, root: str) -> DataFrame:
+def write_model_review(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the model sheet to ``path`` (by default a new folder), which must not exist; return its text per label."""
     proposed = controller_import.proposals(_replies(spark, root), read_table(spark, root, "device_types"))
-    return controller_import.model_review_text(proposed)
+    text = controller_import.model_review_text(proposed).checkpoint()
+    write_sheet(text, "sheet_text", ["label"], path or fresh_dir(spark, "model-review"))
+    return text
 
 
-def write_location_review(spark: SparkSession, root: str) -> DataFrame:
-    return controller_import.location_review_rows(_replies(spark, root),
-                                                  read_table(spark, root, "site_locations"),
+def write_location_review(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the location sheet to ``path`` (by default a new folder), which must not exist; return its lines."""
+    rows = controller_import.location_review_rows(_replies(spark, root), read_table(spark, root, "site_locations"),
                                                   read_table(spark, root, "sites"))
+    write_sheet(rows, "line", ["kind", "line"], path or fresh_dir(spark, "location-review"))
+    return rows
 
 
 def apply_location_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -110,19 +119,26 @@ def ensure_device_types(spark: SparkSession, root: str,
         F.col("label").alias("part_number"), "exists")
 
 
-def _plan(spark: SparkSession, root: str, eager: bool = False):
+def _plan(spark: SparkSession, root: str, eager: bool = False, sheets: str | None = None):
     catalog = catalog_source.load(spark, root)
-    run = controller_import.plan(catalog, _replies(spark, root),
-                                 read_table(spark, root, "review_decisions"), eager=eager)
+    decisions = read_table(spark, root, "review_decisions")
+    if sheets:
+        decisions = decisions.unionByName(edited_sheets.read_decisions(
+            spark, {"model_by_id": f"{sheets}/model_review", "location": f"{sheets}/location_review"}))
+    run = controller_import.plan(catalog, _replies(spark, root), decisions, eager=eager)
     return catalog, run
 
 
 APPLY_COLUMNS = ["reply_id", "position", "hostname", "outcome", "reason", "device_type_id", "location_id"]
 
 
-def apply_controller_import(spark: SparkSession, root: str) -> DataFrame:
-    """Stage 2: write the new catalog version and log; one outcome row per switch record."""
-    catalog, run = _plan(spark, root, eager=True)
+def apply_controller_import(spark: SparkSession, root: str, sheets: str | None = None) -> DataFrame:
+    """Stage 2: write the new catalog version and log; one outcome row per switch record.
+
+    ``sheets`` is a folder that stage 1 wrote and people edited; its filled-in
+    slots count like the landed decisions.
+    """
+    catalog, run = _plan(spark, root, eager=True, sheets=sheets)
     versions = fresh_dir(spark, "controller-import") + "/versions"
     catalog_source.publish(spark, catalog, controller_import.inserts(run, catalog), versions,
                            controller_import.outcome_log(run))

@@ -202,7 +202,7 @@ def inserts(run: SheetRun, catalog: Catalog) -> dict[str, DataFrame]:
     return {
         "sites": check_new_ids(site_rows, catalog.sites.select("id")),
         "site_locations": check_new_ids(location_rows, catalog.site_locations.select("id")),
-        "device_roles": check_new_ids(merge.role_rows(run.roles), catalog.device_roles.select("id")),
+        "device_roles": check_new_ids(merge.role_rows(run.roles, catalog.device_roles), catalog.device_roles.select("id")),
         "devices": check_new_ids(device_rows, catalog.devices.select("id")),
         "interfaces": check_new_ids(iface_rows, catalog.interfaces.select("id")),
         "ip_addresses": check_new_ids(ip_rows, catalog.ip_addresses.select("id")),

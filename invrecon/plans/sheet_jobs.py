@@ -255,9 +255,8 @@ def outcome_log(spark: SparkSession, root: str) -> DataFrame:
 def append_mapping_store(spark: SparkSession, root: str) -> DataFrame:
     """The csv match store after appending this sheet's new automatic matches.
 
-    The appended rows are written to a new part of a copy of the store held in
-    the shared folder (the original store is never rewritten); nothing is
-    written when no label is new.
+    The new rows are written to a folder of their own, which readers take
+    together with the original store; nothing is written when no label is new.
     """
     from invrecon.sinks.store import append
     _, store = _catalog_store(spark, root)

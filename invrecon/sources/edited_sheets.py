@@ -9,7 +9,9 @@ space or the line's end follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invrecon.sources.store import CREATE_TYPE_ID
@@ -34,6 +36,20 @@ def slot_lines(files: DataFrame) -> DataFrame:
                     F.when(F.col("_slot"), F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2")).alias("value")))
 
 
+def read_decisions(spark: SparkSession, sheets: dict[str, str]) -> DataFrame:
+    """Filled-in slots of edited sheets, given as name and folder, as decisions (``sheet, key, value, decided_at``).
+
+    A decision is as old as its file.
+    """
+    files = [spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), F.lit(sheet).alias("sheet"),
+        F.col("_metadata.file_modification_time").alias("saved_at"), F.col("value").alias("content"))
+        for sheet, path in sheets.items()]
+    lines = slot_lines(reduce(DataFrame.unionByName, files))
+    return lines.where(F.col("key").isNotNull() & ~F.col("value").isin(OPEN_VALUES)).select(
+        "sheet", "key", "value", F.col("saved_at").alias("decided_at"))
+
+
 def unreadable(lines: DataFrame) -> DataFrame:
     """Slot lines without a key, for the person who edited the sheet."""
     return lines.where(F.col("key").isNull()).select("file_id", "line", "text")
