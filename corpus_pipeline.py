@@ -21,34 +21,46 @@ from invrecon.session import saved
 from invrecon.sources.tables import read_table
 
 
-def _by_id(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` joined with the one row of ``found`` that has their ``doc_id``, nulls included."""
-    own = found.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id")
-    return docs.join(own, F.col("doc_id").eqNullSafe(F.col("_id")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a key of each row's own; written once, so that every read has the same keys.
+
+    Documents without a ``doc_id``, or with one that others have too, stay documents of their own.
+    """
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def _by_order(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with a ``doc_id`` that no two rows share: in the order of the given ids, rows without one last."""
+    return keyed.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    kept = judge(docs).where("kept").select("doc_id")
-    return _by_id(docs, kept).select(*docs.columns)
+    keyed = _keyed(docs)
+    kept = judge(keyed.withColumn("doc_id", F.col("_row"))).where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row").select(*docs.columns)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes repeated lines out of the texts and brings ``n_chars`` up to date."""
-    return without_duplicate_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return (without_duplicate_lines(_by_order(_keyed(docs))).withColumn("doc_id", F.col("doc_id.doc_id"))
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id")
-    return _by_id(docs, first).select(*docs.columns).dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    first = near_duplicates(_by_order(keyed)).where("doc_id = component_id").select("doc_id._row")
+    return keyed.join(first, "_row").select(*docs.columns)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats each document as often as the mix takes it, to the nearest whole number."""
-    copies = mix(docs).select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("n"))
-    return _by_id(docs, copies.where("n > 0")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(
-        *docs.columns)
+    keyed = _keyed(docs)
+    copies = mix(keyed, keep=("_row",)).select(
+        "_row", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("n"))
+    return keyed.join(copies.where("n > 0"), "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*docs.columns)
 
 
 def token_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

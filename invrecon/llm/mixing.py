@@ -50,7 +50,7 @@ def _targets(sources: DataFrame, max_epochs: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, quality: Column | None = None, max_epochs: int = MAX_EPOCHS,
-        weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
+        weights: tuple[float, ...] = WEIGHTS, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words of the text, null: 0),
@@ -61,14 +61,14 @@ def mix(docs: DataFrame, quality: Column | None = None, max_epochs: int = MAX_EP
     less than one word. ``quality`` weighs documents and should stay between 1
     and 3. A null source is a source of its own and comes last. Reruns agree;
     repeated rows are sampled as documents of their own, and among equal keys
-    the lower ``doc_id`` is first.
+    the lower ``doc_id`` is first. Columns named in ``keep`` are returned too.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     given = [] if quality is None else [quality.cast("double").alias("quality")]
     quality = F.col("quality") if given else word_length_quality(F.col("chars"), F.col("size"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     rows = saved(docs.select(
-        "doc_id", "source", F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"),
+        "doc_id", *keep, "source", F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"),
         size.alias("size"), F.length("text").alias("chars"), uniform.alias("uniform"), *given)
                  .withColumn("key", F.pow("uniform", 1 / quality)).drop("uniform", "chars", "quality"), "sizes")
     sizes = rows.groupBy("none", "name").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
@@ -90,7 +90,7 @@ def mix(docs: DataFrame, quality: Column | None = None, max_epochs: int = MAX_EP
     before = F.col("start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     return (ranged.join(starts, ["none", "name", "range"])
             .withColumn("before", before)
-            .select("doc_id", "source", "size", F.col("words").alias("source_size"), "target",
+            .select("doc_id", *keep, "source", "size", F.col("words").alias("source_size"), "target",
                     (epochs * F.col("size") + F.least("size", F.greatest(F.lit(0), rest - F.col("before"))))
                     .cast("long").alias("taken")))
 
