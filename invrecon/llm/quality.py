@@ -6,9 +6,9 @@ documents: a line that more documents of one host carry than the limits allow
 is boilerplate (menus, notices); such lines are removed, and a document of
 which little is left is rejected.
 
-Copies of a text would make all its lines look like boilerplate. Documents are
-therefore told apart by their longest other line, and those with the same one
-count once; removing copies is left to the near-duplicate operators.
+Copies of a text would make all its lines look like boilerplate. The documents
+of a group of near copies therefore count once; removing copies is left to the
+near-duplicate operators.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invrecon.llm.simhash import fingerprint, fingerprint_groups
 from invrecon.session import saved, ship_package
 from invrecon.sources.tables import read_table
 
@@ -52,16 +53,13 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def line_keys(text: bytes) -> tuple[int, int, int, list[int], list[int]]:
-    """Hashes of the two longest lines and the key of the longest, then key and words of every line that has a word.
+def line_keys(text: bytes) -> tuple[list[int], list[int]]:
+    """Key and words of every line that has a word.
 
     Keys are hashes that disregard the case of A-Z, outer and repeated blanks and the values of digits.
     """
-    lines = text.split(b"\n")
-    words = list(filter(None, (line.translate(_SAME).split() for line in lines)))
-    longest, other = sorted([*lines, b"", b""], key=lambda line: (len(line), line))[:-3:-1]
-    return (_hash(longest), _hash(other), _hash(b" ".join(longest.translate(_SAME).split())),
-            [_hash(b" ".join(line)) for line in words], [len(line) for line in words])
+    words = list(filter(None, (line.translate(_SAME).split() for line in text.split(b"\n"))))
+    return [_hash(b" ".join(line)) for line in words], [len(line) for line in words]
 
 
 def _hash(text: bytes) -> int:
@@ -69,15 +67,15 @@ def _hash(text: bytes) -> int:
 
 
 def measured(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id``, ``host`` (hashed), the five counts, and what :func:`line_keys` tells of the lines."""
+    """``doc_id``, ``host`` (hashed), the five counts, the text's ``fingerprint``, and ``keys`` and ``words`` of its lines."""
     ship_package(docs.sparkSession)
-    names = ["doc_id", "host", *_COUNTS, "longest", "other", "longest_key", "keys", "words"]
-    kinds = [pa.int64()] * (len(_COUNTS) + 3) + [pa.list_(pa.int64())] * 2
+    names = ["doc_id", "host", *_COUNTS, "fingerprint", "keys", "words"]
+    kinds = [pa.int64()] * (len(_COUNTS) + 1) + [pa.list_(pa.int64())] * 2
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (text.as_py() or b"" for text in batch.column(2))
-            rows = [(*text_counts(text), *line_keys(text)) for text in texts]
+            rows = [(*text_counts(text), fingerprint(text), *line_keys(text)) for text in texts]
             columns = zip(*rows) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)], names)
 
@@ -93,12 +91,14 @@ def boilerplate(documents: DataFrame) -> DataFrame:
     out. Rows with one ``doc_id`` count as one document; documents without a
     host form a host of their own.
     """
+    copies = fingerprint_groups(saved(documents.select("fingerprint").distinct(), "text_prints"))
+    grouped = documents.join(copies, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "like", F.coalesce("root", "fingerprint"))
     lines = documents.select("*", F.explode(F.arrays_zip("keys", F.col("words").alias("n"))).alias("line")).select(
-        "doc_id", "host", F.col("line.keys").alias("key"), F.col("line.n").alias("words"),
-        F.when(F.col("line.keys") == F.col("longest_key"), F.col("other")).otherwise(F.col("longest")).alias("like"))
-    hosts = documents.groupBy("host", "longest").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
-    shared = (lines.groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= MIN_DOCUMENTS))
+        "doc_id", "host", F.col("line.keys").alias("key"), F.col("line.n").alias("words"))
+    hosts = grouped.groupBy("host", "like").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
+    shared = (grouped.select("host", "like", F.explode("keys").alias("key")).groupBy("host", "key", "like").agg(F.lit(1))
+              .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS))
     heavy = saved(shared.join(hosts, "host").where(F.col("n") >= MIN_SHARE * F.col("documents"))
                   .select("host", "key"), "boilerplate")
     return (lines.join(heavy, ["host", "key"])

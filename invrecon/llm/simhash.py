@@ -98,6 +98,11 @@ def links(prints: DataFrame) -> DataFrame:
     return around.select(F.array_min("near").alias("b"), F.explode("near").alias("a")).where("a <> b").distinct()
 
 
+def fingerprint_groups(prints: DataFrame) -> DataFrame:
+    """``node`` and ``root``: of the distinct values of ``fingerprint``, those with a near one, and their group."""
+    return connected_components(links(prints))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to.
 
@@ -110,7 +115,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     marked = saved(with_fingerprint(docs.select("doc_id", "text")).drop("text"), "fingerprints")
     prints = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
-    groups = connected_components(links(prints))
+    groups = fingerprint_groups(prints)
     named = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = saved(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")

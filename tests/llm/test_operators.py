@@ -125,3 +125,11 @@ def test_boilerplate_depletes_documents_but_copies_do_not(documents):
     assert all(rows[i].kept for i in range(30)) and all(rows[100 + i].kept for i in range(40))
     assert not rows[200].base_failed and not rows[200].kept
     assert rows[201].base_failed and rows[201].n_words == 0
+
+
+def test_every_line_of_a_shared_template_is_boilerplate(documents):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    template = [prose(n) for n in (40, 25, 20)]   # the notice, the menu and the footer of made-up pages
+    rows = quality.judge(documents(*((i, "\n".join([*template, prose(12)])) for i in range(60)))).collect()
+    assert not any(row.base_failed or row.kept for row in rows)
