@@ -2,7 +2,7 @@
 
 Two verdicts meet here. The first looks at one text: too few words, or too
 many words in repeated three-word passages. The second looks across
-documents: a line that more documents of one host carry than the limits allow
+documents: a line that 20 documents of one host carry, however large it is,
 is boilerplate (menus, notices); such lines are removed, and a document of
 which little is left is rejected.
 
@@ -28,7 +28,6 @@ from invrecon.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50           # percent of the words
 MIN_DOCUMENTS = 20                # a line in fewer documents of a host is never boilerplate
-MIN_SHARE = 0.01                  # nor is one in a smaller share of the host's documents
 MIN_LEFT = 0.2                    # share of the words that must remain
 _BLANKS = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
@@ -96,11 +95,9 @@ def boilerplate(documents: DataFrame) -> DataFrame:
         "like", F.coalesce("root", "fingerprint"))
     lines = documents.select("*", F.explode(F.arrays_zip("keys", F.col("words").alias("n"))).alias("line")).select(
         "doc_id", "host", F.col("line.keys").alias("key"), F.col("line.n").alias("words"))
-    hosts = grouped.groupBy("host", "like").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
     shared = (grouped.select("host", "like", F.explode("keys").alias("key")).groupBy("host", "key", "like").agg(F.lit(1))
               .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS))
-    heavy = saved(shared.join(hosts, "host").where(F.col("n") >= MIN_SHARE * F.col("documents"))
-                  .select("host", "key"), "boilerplate")
+    heavy = saved(shared.select("host", "key"), "boilerplate")
     return (lines.join(heavy, ["host", "key"])
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys"), F.sum("words").alias("lost_words")))
 

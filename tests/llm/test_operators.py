@@ -133,3 +133,12 @@ def test_every_line_of_a_shared_template_is_boilerplate(documents):
     template = [prose(n) for n in (40, 25, 20)]   # the notice, the menu and the footer of made-up pages
     rows = quality.judge(documents(*((i, "\n".join([*template, prose(12)])) for i in range(60)))).collect()
     assert not any(row.base_failed or row.kept for row in rows)
+
+
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(documents):
+    rng = random.Random(10)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    notice = prose(70)
+    pages = [(i, f"{notice}\n{prose(12)}") for i in range(25)]
+    rows = quality.judge(documents(*pages, *((100 + i, prose(5)) for i in range(3000)))).where("doc_id < 100").collect()
+    assert len(rows) == 25 and not any(row.base_failed or row.kept for row in rows)
