@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from invrecon.llm.line_dedup import without_duplicate_lines
 from invrecon.llm.mixing import mix
 from invrecon.llm.piece_encoding import encode_documents, read_model
-from invrecon.llm.quality import judge
+from invrecon.llm.quality import without_junk
 from invrecon.llm.simhash import near_duplicates
 from invrecon.session import saved
 from invrecon.sources.tables import read_table
@@ -34,17 +34,20 @@ def _by_order(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality rules reject."""
-    keyed = _keyed(docs)
-    kept = judge(keyed.withColumn("doc_id", F.col("_row"))).where("kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row").select(*docs.columns)
+    """Drops the documents that the quality rules reject and takes boilerplate lines out of the others."""
+    return _measured(without_junk(docs))
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes repeated lines out of the texts and brings ``n_chars`` up to date."""
-    return (without_duplicate_lines(_by_order(_keyed(docs))).withColumn("doc_id", F.col("doc_id.doc_id"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    """Takes repeated lines out of the texts."""
+    found = without_duplicate_lines(_by_order(_keyed(docs))).withColumn("doc_id", F.col("doc_id.doc_id"))
+    return _measured(found.select(*docs.columns))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invrecon.llm.simhash import fingerprint, fingerprint_groups
@@ -52,73 +53,104 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def line_keys(text: bytes) -> tuple[list[int], list[int]]:
-    """Key and words of every line that has a word.
+def line_key(line: bytes) -> int | None:
+    """A hash that disregards the case of A-Z, outer and repeated blanks and the values of digits; None without a word."""
+    words = line.translate(_SAME).split()
+    return _hash(b" ".join(words)) if words else None
 
-    Keys are hashes that disregard the case of A-Z, outer and repeated blanks and the values of digits.
-    """
-    words = list(filter(None, (line.translate(_SAME).split() for line in text.split(b"\n"))))
-    return [_hash(b" ".join(line)) for line in words], [len(line) for line in words]
+
+def without_lines(text: bytes, keys: list[int]) -> bytes:
+    """``text`` without the lines that have one of ``keys``."""
+    removed = set(keys)
+    return b"\n".join(line for line in text.split(b"\n") if line_key(line) not in removed)
 
 
 def _hash(text: bytes) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
+def _identity(host: str) -> list[Column]:
+    """What tells rows apart: those that agree in it get the same verdict."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+            F.coalesce(F.xxhash64(host), F.lit(0)).alias("host")]
+
+
 def measured(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id``, ``host`` (hashed), the five counts, the text's ``fingerprint``, and ``keys`` and ``words`` of its lines."""
+    """``doc_id``, ``text_key`` and ``host`` (hashed), the text's ``fingerprint`` and the ``keys`` of its lines."""
     ship_package(docs.sparkSession)
-    names = ["doc_id", "host", *_COUNTS, "fingerprint", "keys", "words"]
-    kinds = [pa.int64()] * (len(_COUNTS) + 1) + [pa.list_(pa.int64())] * 2
+    names = ["doc_id", "text_key", "host", "fingerprint", "keys"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (text.as_py() or b"" for text in batch.column(2))
-            rows = [(*text_counts(text), fingerprint(text), *line_keys(text)) for text in texts]
-            columns = zip(*rows) if rows else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)], names)
+            texts = [text.as_py() or b"" for text in batch.column(3)]
+            keys = [list({key for line in text.split(b"\n") if (key := line_key(line)) is not None}) for text in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(map(fingerprint, texts), pa.int64()),
+                                              pa.array(keys, pa.list_(pa.int64()))], names)
 
-    schema = ", ".join(f"{name} long" for name in names[:-2]) + ", keys array<long>, words array<long>"
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"),
-                       F.col("text").cast("binary")).mapInArrow(measure, schema)
+    return docs.select(*_identity(host), F.col("text").cast("binary")).mapInArrow(
+        measure, "doc_id long, text_key long, host long, fingerprint long, keys array<long>")
 
 
 def boilerplate(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``keys`` and ``lost_words``: each document's boilerplate lines and the words in them.
+    """``doc_id``, ``text_key``, ``host`` and ``keys``: the boilerplate lines of each document that has any.
 
-    ``documents`` comes from :func:`measured`. Documents without any are left
-    out. Rows with one ``doc_id`` count as one document; documents without a
-    host form a host of their own.
+    ``documents`` comes from :func:`measured`. Documents without a host form a
+    host of their own.
     """
     copies = fingerprint_groups(saved(documents.select("fingerprint").distinct(), "text_prints"))
-    grouped = documents.join(copies, F.col("fingerprint") == F.col("node"), "left").withColumn(
-        "like", F.coalesce("root", "fingerprint"))
-    lines = documents.select("*", F.explode(F.arrays_zip("keys", F.col("words").alias("n"))).alias("line")).select(
-        "doc_id", "host", F.col("line.keys").alias("key"), F.col("line.n").alias("words"))
-    shared = (grouped.select("host", "like", F.explode("keys").alias("key")).groupBy("host", "key", "like").agg(F.lit(1))
-              .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS))
-    heavy = saved(shared.select("host", "key"), "boilerplate")
-    return (lines.join(heavy, ["host", "key"])
-            .groupBy("doc_id").agg(F.collect_set("key").alias("keys"), F.sum("words").alias("lost_words")))
+    lines = documents.join(copies, F.col("fingerprint") == F.col("node"), "left").select(
+        "host", F.coalesce("root", "fingerprint").alias("like"), F.explode("keys").alias("key"))
+    heavy = saved(lines.groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(
+        F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("host", "key"), "boilerplate")
+    return (documents.select("doc_id", "text_key", "host", F.explode("keys").alias("key")).join(heavy, ["host", "key"])
+            .groupBy("doc_id", "text_key", "host").agg(F.collect_set("key").alias("keys")))
+
+
+def _cleaned(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+    """The counts of each text, and the text without the lines of ``keys`` with the words left in it."""
+    rows = []
+    for text, removed in zip(texts, keys):
+        counts = text_counts(text or b"")
+        if text is not None and removed is not None:
+            text = without_lines(text, removed)
+        rows.append((*counts, counts[0] if removed is None else len((text or b"").split()), text))
+    return pd.DataFrame(rows, columns=[*_COUNTS, "n_left", "text"])
+
+
+def _judged(docs: DataFrame, host: str) -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``, and ``_verdict``: the counts, ``base_failed`` and ``kept``."""
+    lost = saved(boilerplate(saved(measured(docs, host), "measured")), "boilerplate_lines").select(
+        F.struct("doc_id", "text_key", "host").alias("_id"), F.col("keys").alias("_keys"))
+    found = docs.withColumn("_own", F.struct(*_identity(host))).join(lost, F.col("_own") == F.col("_id"), "left")
+    # Nondeterministic only so that a filter on the verdict doesn't work it out a second time.
+    cleaned = F.pandas_udf(_cleaned, ", ".join(f"{name} long" for name in (*_COUNTS, "n_left")) + ", text binary")
+    found = found.withColumn("_found", cleaned.asNondeterministic()(F.col("text").cast("binary"), "_keys"))
+    n_words, repeated = F.col("_found.n_words"), F.col("_found.n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_SHARE * n_words)
+    return found.select(
+        *(F.col("_found.text").cast("string").alias("text") if name == "text" else name for name in docs.columns),
+        F.struct(*(F.col(f"_found.{name}") for name in _COUNTS), failed.alias("base_failed"),
+                 (~failed & (F.col("_found.n_left") >= MIN_LEFT * n_words)).alias("kept")).alias("_verdict"))
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Counts, ``base_failed`` and ``kept`` for every document.
+    """Counts, ``base_failed``, ``kept`` and the cleaned ``text`` for every document.
 
     ``base_failed``: under 50 words, or more than half of the words in repeated
     passages. ``kept``: not failed, and at least a fifth of the words remain
-    without boilerplate lines. Null and empty texts have no words and fail.
-    Columns other than ``doc_id``, ``text`` and ``host`` are ignored.
+    without boilerplate lines. ``text`` is what remains; the counts are those of
+    the text as given. Null and empty texts have no words and fail. Every row is
+    judged by itself, also where ids are missing or repeated. Columns other than
+    ``doc_id``, ``text`` and ``host`` are ignored.
     """
-    counts = saved(measured(docs, host), "measured")
-    lost = boilerplate(counts).select(F.col("doc_id").alias("_id"), "lost_words")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("lost_words", F.lit(0))
-    return (counts.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", *_COUNTS, failed.alias("base_failed"),
-                    (~failed & (left >= MIN_LEFT * F.col("n_words"))).alias("kept")))
+    return _judged(docs.select("doc_id", "text", host), host).select("doc_id", "_verdict.*", "text")
+
+
+def without_junk(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all columns and the cleaned ``text``."""
+    return _judged(docs, host).where("_verdict.kept").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The text counts and the verdict of every document."""
+    """The text counts, the verdict and the cleaned text of every document."""
     return judge(read_table(spark, sf_dir, "documents"))

@@ -127,6 +127,17 @@ def test_boilerplate_depletes_documents_but_copies_do_not(documents):
     assert rows[201].base_failed and rows[201].n_words == 0
 
 
+def test_kept_texts_lose_their_boilerplate(documents):
+    rng = random.Random(11)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    own = {i: prose(60) for i in range(30)}
+    table = documents(*((i, f"Home | News\n\n{text}") for i, text in own.items()), (None, "HOME |  news\n" + own[3]))
+    kept = quality.without_junk(table)
+    assert kept.columns == table.columns
+    assert {(row.doc_id, row.text) for row in kept.collect()} == {(i, f"\n{text}") for i, text in own.items()} | {
+        (None, own[3])}
+
+
 def test_every_line_of_a_shared_template_is_boilerplate(documents):
     rng = random.Random(9)
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
