@@ -5,7 +5,8 @@ fixed pattern are certain. They are also the seeds for finding identifiers
 written in other ways (``jane(at)host.org 7``, ``card 41-11``):
 
 1. Everything that looks like an identifier (words with a digit or an ``@``) is
-   listed with its context, the two words before it.
+   listed with its context, the two words before it. Earlier identifiers stand
+   there as one and the same word, and so does the start of the text.
 2. Contexts and identifiers form a graph. A context is as good for a kind as the
    share of its different identifiers that are known to be of that kind; an
    identifier is as likely of a kind as the good contexts it stands in suggest.
@@ -34,8 +35,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Words with a digit or an @, and the groups of digits that follow after single spaces.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9(][0-9().-]*+(?!\S))*+"
+# Words with a digit or an @, and the groups of digits that follow after single spaces, up to a punctuation mark.
+IDENTIFIER = (r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+              r"(?:(?<![\"'>\]},;:!?])\x20[0-9(][0-9().-]*+[\"'>\]}.,;:!?]*+(?!\S))*+")
+_START, _EARLIER = "0", "1"   # in contexts; no other word there has a digit
 _EDGES = r"^[\"'(<\[{]+|[\"')>\]}.,;:!?]+$"
 ROUNDS = 3
 MIN_SEEDS = 3             # different known identifiers a context needs
@@ -86,6 +89,20 @@ def _count(spans: Column, kind: int) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
 
+def _with_words(found: Column) -> Column:
+    """:func:`matches` of identifiers as ``start``, ``value`` and ``words``, the two words before each."""
+    def end(m: Column) -> Column:
+        return F.right(F.rtrim(m["before"], F.lit(" \t\n\r\x0b\x0c")), F.lit(80))
+
+    def words(m: Column, i: Column, all_found: Column) -> Column:
+        earlier = F.when(i == 0, F.lit(f"{_START} {_START}")).otherwise(F.concat_ws(
+            " ", F.when(i == 1, F.lit(_START)).otherwise(F.lit(_EARLIER)), end(F.get(all_found, i - 1)), F.lit(_EARLIER)))
+        return F.regexp_extract(F.lower(F.concat_ws(" ", earlier, end(m))), r"(\S+\s+\S+)\s*$", 1)
+
+    return let(found, lambda all_found: F.transform(all_found, lambda m, i: F.struct(
+        m["start"].alias("start"), m["value"].alias("value"), words(m, i, all_found).alias("words"))))
+
+
 def identifiers(docs: DataFrame) -> DataFrame:
     """What looks like an identifier, with its context and, if a fixed pattern knows it, its kind.
 
@@ -93,10 +110,9 @@ def identifiers(docs: DataFrame) -> DataFrame:
     ``context`` and ``value`` (hashes), and ``kind`` (position in ``KINDS`` or null).
     """
     found = docs.where("text RLIKE '[0-9@]'").select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(
-        matches(F.col("text"), IDENTIFIER)).alias("m")).select(
+        _with_words(matches(F.col("text"), IDENTIFIER))).alias("m")).select(
             "doc_id", "text_key", F.col("m.start"), F.col("m.value").alias("raw"),
-            F.regexp_extract(F.lower(F.right("m.before", F.lit(80))), r"(\S+\s+\S+)\s*$", 1).alias("words"),
-            F.regexp_replace("m.value", _EDGES, "").alias("value")).where("words <> '' AND value <> ''")
+            "m.words", F.regexp_replace("m.value", _EDGES, "").alias("value")).where("value <> ''")
     start = F.col("start") + F.position(F.substring("value", 1, 1), F.col("raw")) - 1
     kind = F.coalesce(*(F.when(_holds(F.col("value"), name), F.lit(i)) for i, name in enumerate(KINDS)))
     return found.select("doc_id", "text_key", start.alias("start"), (start + F.length("value")).alias("end"),

@@ -61,6 +61,18 @@ def test_personal_data_is_found_by_pattern_and_context(documents):
     assert rows[22].known == rows[22].learnt == []
 
 
+def test_personal_data_is_learnt_in_lists_of_contacts(documents):
+    # All numbers here are made up for the test or reserved for tests.
+    phones = [(i, f"+1 555 010 990{i}, fax +1 555 020 990{i}") for i in range(8)]
+    cards = [(10 + i, f"pay by my card {number}, please") for i, number in enumerate((
+        "4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100", "6011 1111 1111 1117"))]
+    new = [(20, "555-1234, fax 555-9999"), (21, "pay by my card 41 11 22, please")]
+    rows = {row.doc_id: row.learnt for row in personal_data.personal_data(documents(*phones, *cards, *new)).collect()}
+    spans = lambda found: sorted((s.start, personal_data.KINDS[s.kind], s.end) for s in found)
+    assert spans(rows[20]) == [(0, "phone", 8), (14, "phone", 22)]
+    assert spans(rows[21]) == [(15, "card", 23)]
+
+
 def test_mix_meets_targets(documents):
     rng = random.Random(5)
     docs = [(i, "w " * rng.randrange(1, 40), rng.choice("aab") if i % 9 else None) for i in range(300)]
