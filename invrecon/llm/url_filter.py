@@ -12,6 +12,8 @@ its parent domain, both ways, as one usually runs the other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from invrecon.sources.tables import read_table
 
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
-ROUNDS = 8
+TOLERANCE = 1e-4          # share of the mass that may still be on its way
 DAMPING = 0.85
 MIN_TRUST_SHARE = 0.5     # of a host's trust and distrust together
 _LINK = r"(?i)href\s*=\s*[\"']?[a-z][a-z0-9+.-]*://([^/?#\"'\s<>]+)"
@@ -66,11 +68,12 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after some rounds of personalised PageRank.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` by personalised PageRank.
 
     ``seeds`` has ``host``, ``allow`` and ``block``, the seeds' weights. Each
-    signal's masses add up to at most 1. Hosts that no signal reaches are left out.
+    signal's masses add up to at most 1. Rounds go on until less than
+    ``tolerance`` is on its way. Hosts that no signal reaches are left out.
     """
     links = saved(links, "host_links")
 
@@ -85,12 +88,13 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     totals = weights.groupBy("signal").agg(F.sum("weight").alias("all"))   # two rows
     start = saved(weights.join(F.broadcast(totals), "signal").select(
         "signal", "host", (F.col("weight") / F.col("all")).alias("mass")), "seeds")
-    mass = start
-    for _ in range(rounds):
-        moved = mass.join(edges, ["signal", "host"]).select(
-            "signal", F.col("to").alias("host"), (damping * F.col("mass") * F.col("share")).alias("mass"))
-        mass = saved(moved.union(start.withColumn("mass", (1 - damping) * F.col("mass")))
-                     .groupBy("signal", "host").agg(F.sum("mass").alias("mass")), "mass")
+    moving, settled, left = start, [], 1.0
+    while left >= tolerance:
+        settled.append(moving.withColumn("mass", (1 - damping) * F.col("mass")))
+        moving = saved(moving.join(edges, ["signal", "host"]).groupBy("signal", F.col("to").alias("host")).agg(
+            F.sum(damping * F.col("mass") * F.col("share")).alias("mass")), "mass")
+        left = moving.agg(F.sum("mass")).first()[0] or 0.0
+    mass = reduce(DataFrame.union, settled)
     of = lambda signal: F.coalesce(F.sum(F.when(F.col("signal") == signal, F.col("mass"))), F.lit(0.0))
     return mass.groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
 

@@ -128,6 +128,14 @@ def test_url_rules_and_trust(spark):
                     7: ("www.example.org", "/en/12", "example.org/en/1", "block"), 8: ("example.org", "", None, rows[8][3])}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [f"h{i}.net" for i in range(12)] + ["bad.com"]
+    pages = [(i, f"http://{host}/de/", f'<a href="http://{after}/">') for i, (host, after) in
+             enumerate(zip(hosts, [*hosts[1:], "nowhere.net"]))]
+    rows = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.verdict for row in rows} == {"block"}
+
+
 def test_boilerplate_depletes_documents_but_copies_do_not(documents):
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n)).replace("0", "o").replace("1", "i").translate(
         str.maketrans("23456789", "abcdefgh"))
