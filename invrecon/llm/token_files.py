@@ -50,13 +50,19 @@ CHUNK_IDS = 1 << 17         # a chunk is closed by the document that brings it t
 CHUNKS_PER_FILE = 128
 CHUNK_END = "TOKENS.\n"     # eight bytes, so that all chunks stay aligned
 NO_DOC_ID = -(1 << 63)      # stands for a null document id in a file
-REMEMBERED_BYTES = 160 << 20   # of words with their ids, per Python worker; the batch after that starts anew
+REMEMBERED_BYTES = 256 << 20   # of words with their ids, per Python worker; the text after that starts anew
 OVERHEAD = 180              # bytes that a remembered word takes besides its letters and ids
 ROWS_AT_ONCE = 256
 WORD_START = re.compile(r"(?= \S)")
+BLANKS = ["\0", *(" " + chr(code) for code in range(0x3001) if chr(code).isspace())]
+LINE_ENDS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+PLAIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|)([!-&(-/:-@[-`{-~]*)")   # marks but no apostrophe
+# Byte-level vocabularies write a byte as its Latin-1 character if that is visible, the others as U+0100 and up.
+BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 
 _COUNTS = np.array([1] + [count for count, _ in PACKS] + [0], np.int64)
 _POWERS = np.array([1 << bit for bit in range(61)], np.uint64)
+_BITS = np.searchsorted(_POWERS, np.arange(1 << 16, dtype=np.uint64), side="right").astype(np.uint8)
 _PAD = PACKS[0][0]
 
 
@@ -64,7 +70,9 @@ _PAD = PACKS[0][0]
 
 def _choices(values: np.ndarray) -> np.ndarray:
     """For every place in rows of ids, the selector of the word that takes most ids from there."""
-    widest = {1: np.searchsorted(_POWERS, values, side="right").astype(np.uint8)}   # bits needed; 61 for more than 60
+    small = values.max(initial=0) < len(_BITS)
+    bits = _BITS[values] if small else np.searchsorted(_POWERS, values, side="right").astype(np.uint8)
+    widest = {1: bits}   # bits needed; 61 for more than 60
 
     def over(count: int) -> np.ndarray:
         """The most bits needed by any of the next ``count`` ids."""
@@ -95,18 +103,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     length = np.full(blocks, BLOCK_IDS)
     length[-1] = len(ids) - (blocks - 1) * BLOCK_IDS
     selectors = _choices(values)
-    at, row, starts, rows = np.zeros(blocks, np.int64), np.arange(blocks), [], []
+    at, row, starts = np.zeros(blocks, np.int64), np.arange(blocks), np.zeros(values.shape, bool)
     while len(row):
-        starts.append(at)
-        rows.append(row)
+        starts[row, at] = True
         at = at + _COUNTS[selectors[row, at]]
         going = at < length[row]
         at, row = at[going], row[going]
-    rows, starts = np.concatenate(rows), np.concatenate(starts)
-    order = np.lexsort((starts, rows))
-    rows, starts = rows[order], starts[order]
-    chosen, flat = selectors[rows, starts], values.ravel()
-    first = rows * values.shape[1] + starts
+    first = np.flatnonzero(starts)
+    chosen, flat = selectors.ravel()[first], values.ravel()
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in enumerate(PACKS, 1):
         here = np.flatnonzero(chosen == selector)
@@ -115,7 +119,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             words[here] |= np.bitwise_or.reduce(flat[first[here, None] + np.arange(count)] << shifts, axis=1)
     escaped = np.flatnonzero(chosen == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
-    return words, np.searchsorted(rows, np.arange(blocks)).astype(np.uint64), flat[first[escaped]]
+    return words, np.searchsorted(first, np.arange(blocks) * values.shape[1]).astype(np.uint64), flat[first[escaped]]
 
 
 def unpack(words: np.ndarray, block_starts: np.ndarray, escaped: np.ndarray, n: int) -> np.ndarray:
@@ -166,41 +170,61 @@ def read_chunks(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
 # ------------------------------------------------------------------------ tokenising
 
-class WordTokenizer:
-    """A byte-level tokenizer that encodes each word once while it is remembered.
+class WordTokenizer(dict):
+    """A byte-level tokenizer that encodes each word once while it is remembered, as its ids in 32 bits each.
 
     Its split pattern always starts a new part at a space before a character
     that is no white space, so the parts between such places are encoded by
-    themselves. Strings of special tokens in a text are ordinary text.
+    themselves. Plain words, with or without punctuation behind them, need no
+    splitting and go straight to the library's merges. Strings of special tokens
+    in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # a task has one core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        whole = "a  b\n c \n\n d's"
-        if self._ids([whole])[0] != b"".join(self._ids(WORD_START.split(whole))):
-            raise ValueError("the tokenizer has parts that span words")
-        self.words: dict[str, bytes] = {}
-        self.held = 0
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.library.encode_batch(texts, add_special_tokens=False)]
+        self.model, self.held = self.library.model, 0
+        example = "a  b\n c \n\n d's W\u00f6rter, (\u00e9t\u00e9);"
+        if b"".join(self.encode([example])) != self._by_library(example):
+            raise ValueError("the tokenizer splits or writes words in another way")
+
+    def _by_library(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, part: str) -> bytes:
+        if part.isascii() and part[1:].isalpha():
+            letters = part.replace(" ", "\u0120")
+        else:
+            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
+            letters, marks = plain.groups()
+            ids = self._merged(letters) + (self[marks] if letters and marks else self._merged(marks))
+        elif len(lines := LINE_ENDS.split(word)) > 1:   # the end of one line and the start of the next
+            return b"".join(map(self.__getitem__, lines))
+        else:
+            ids = self._by_library(word)
+        self.held += len(word) + len(ids) + OVERHEAD
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Every text's ids as unsigned 32-bit numbers."""
-        if self.held > REMEMBERED_BYTES:
-            self.words.clear()
-            self.held = 0
-        split = [WORD_START.split(text) for text in texts]
-        new = list(set().union(*split).difference(self.words))
-        ids = self._ids(new)
-        self.held += sum(map(len, new)) + sum(map(len, ids)) + OVERHEAD * len(new)
-        self.words.update(zip(new, ids))
-        for words in split:
-            yield b"".join([self.words[word] for word in words])
+        for text in texts:
+            if self.held > REMEMBERED_BYTES:
+                self.clear()
+                self.held = 0
+            if any(blank in text for blank in BLANKS):
+                words = WORD_START.split(text)
+            else:   # the same parts, found faster
+                words = text.replace(" ", "\0 ").split("\0")
+            yield b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

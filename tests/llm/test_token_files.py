@@ -56,7 +56,7 @@ def test_remembered_words_stay_within_their_bound(monkeypatch):
     tokenizer = WordTokenizer(read_tokenizer())
     for i in range(40):   # long texts without spaces
         ids, = tokenizer.encode([chr(0x4e00 + i) * 3_000])
-        assert sum(len(word) + len(own) for word, own in tokenizer.words.items()) <= 50_000 + 3_000 + len(ids)
+        assert sum(len(word) + len(own) for word, own in tokenizer.items()) <= 50_000 + 3_000 + len(ids)
 
 
 def test_documents_come_back_in_order(spark, documents, monkeypatch):
