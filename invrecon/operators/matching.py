@@ -3,15 +3,16 @@
 Three ways to find a label's type, cheapest first:
 
 * the match store (an equi-join on the label),
-* containment, "one string contains the other" (equi-joins on substrings:
-  every substring of a label against the targets, and every substring of a
-  target against the labels; no nested-loop join),
+* containment, "one string contains the other" (an automaton of all strings of
+  one side reads each string of the other side once, and the reverse),
 * fuzzy ranking (every label scored against every catalog type), which only
   feeds review sheets and people's rank choices.
 
 Labels and catalog are cut into small blocks, and every pair of blocks is
 scored on its own, so that neither side has to fit into one task. The best of
-all blocks are merged per label.
+all blocks are merged per label. Where every pair needs its rank, nothing is
+sorted across blocks: scores are whole numbers, and how many types of which
+score the other blocks hold says where a block's own come in.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from pyspark.sql.window import Window
 
 from invrecon.functions.score import score_matrix
 from invrecon.functions.text import series
-from invrecon.session import materialize, ship_package
+from invrecon.session import materialize, saved, ship_package
 
 BLOCK_TYPES = 1_000     # catalog rows in a block, on average
-BLOCK_LABELS = 128      # labels in a block, on average
+BLOCK_LABELS = 256      # labels in a block, on average
+AUTOMATON_STRINGS = 50_000   # labels or catalog values in one search for contained strings, on average
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
@@ -73,43 +75,89 @@ def _score_block(labels: list, types: pd.DataFrame, k: int | None) -> pd.DataFra
         "is_equal": targets[order] == label, "model": types["model"].to_numpy()[order], "target": targets[order]})
 
 
-def score_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
-    """Every label scored against every catalog type, as :data:`CANDIDATE_SCHEMA` rows.
-
-    With ``k``, only the ``k`` best of each block of the catalog, which hold
-    the ``k`` best of all. ``labels`` has a ``label`` column of distinct
-    labels; ``catalog`` is ``(id, model, target)``.
-    """
+def _of_block_pairs(labels: DataFrame, types: DataFrame, type_blocks: int, of_pair, schema) -> DataFrame:
+    """``of_pair(labels, types)`` for every block of labels with every ``_type_block`` of types."""
     spark = labels.sparkSession
     ship_package(spark)
     labels = materialize(labels.select("label").where(F.col("label").isNotNull()))
     label_blocks = max(1, math.ceil(labels.count() / BLOCK_LABELS))
-    type_blocks = max(1, math.ceil(catalog.count() / BLOCK_TYPES))
     # Scoring costs far more than the rows weigh. A fixed number of partitions keeps adaptive execution from
     # merging the blocks into few tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pair = ["_label_block", "_type_block"]
+    asked = (labels.withColumn(pair[0], F.pmod(F.xxhash64("label"), F.lit(label_blocks)).cast("int"))
+             .withColumn(pair[1], _every(type_blocks)).repartition(tasks, *pair))
+    held = types.withColumn(pair[0], _every(label_blocks)).repartition(tasks, *pair)
+    return asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(of_pair, schema)
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    asked = (labels.withColumn(pair[0], F.pmod(F.xxhash64("label"), F.lit(label_blocks)).cast("int"))
-             .withColumn(pair[1], every(type_blocks)).repartition(tasks, *pair))
-    held = (catalog.select("id", "model", "target")
-            .withColumn(pair[1], F.pmod(F.xxhash64("id"), F.lit(type_blocks)).cast("int"))
-            .withColumn(pair[0], every(label_blocks)).repartition(tasks, *pair))
+def _every(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _type_blocks(catalog: DataFrame) -> int:
+    return max(1, math.ceil(catalog.count() / BLOCK_TYPES))
+
+
+def score_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
+    """Every label scored against every catalog type, as :data:`CANDIDATE_SCHEMA` rows.
 
+    With ``k``, only the ``k`` best of each block of the catalog, which hold
+    the ``k`` best of all. ``labels`` has a ``label`` column of distinct
+    labels; ``catalog`` is ``(id, model, target)``.
+    """
     def score_block(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         return _score_block(asked["label"].tolist(), held, k)
 
-    return asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(score_block, CANDIDATE_SCHEMA)
+    blocks = _type_blocks(catalog)
+    types = catalog.select("id", "model", "target", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_type_block"))
+    return _of_block_pairs(labels, types, blocks, score_block, CANDIDATE_SCHEMA)
+
 
+def rank_all_candidates(labels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``label``, ``device_type_id``, ``score`` and ``rank``, by score, model, id, of every label with every type.
 
-def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int | None = None) -> DataFrame:
-    """:func:`score_candidates` with ``rank``, by score, model, id; the first ``k`` if given."""
+    The catalog is cut into ranges of (model, id), so that of equal scores all
+    in an earlier range come first. Each range gives a label its types in
+    order, as arrays; only the number of types per score is added up over the
+    ranges.
+    """
+    blocks = _type_blocks(catalog)
+    ranges = (catalog.select("id", "model", "target").repartitionByRange(blocks, "model", "id")
+              .withColumn("_type_block", F.spark_partition_id()))
+
+    def ordered(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"label": [], "range": [], "ids": [], "levels": [], "starts": []})
+        held = held.sort_values(["model", "id"], na_position="first")
+        scores = score_matrix(asked["label"].tolist(), held["target"].tolist()).astype(np.int32)
+        order = np.argsort(-scores, axis=1, kind="stable")
+        ids, scores = held["id"].to_numpy()[order], np.take_along_axis(scores, order, axis=1)
+        starts = [np.flatnonzero(np.diff(row, prepend=-1)) for row in scores]
+        return pd.DataFrame({"label": asked["label"], "range": int(held["_type_block"].iloc[0]), "ids": list(ids),
+                             "levels": [row[at] for row, at in zip(scores, starts)], "starts": starts})
+
+    found = saved(_of_block_pairs(labels, ranges, blocks, ordered, "label string, range int, ids array<long>, "
+                                  "levels array<int>, starts array<int>"), "ordered-types")
+    # A run is a range's types of one score: n of its ids, after the first `start`.
+    start, end = F.get("starts", F.col("at")), F.coalesce(F.get("starts", F.col("at") + 1), F.size("ids"))
+    runs = found.select("label", "range", "ids", "starts", F.posexplode("levels").alias("at", "score")).select(
+        "label", "range", "score", start.alias("start"), (end - start).alias("n"))
+    better = Window.partitionBy("label").orderBy(F.desc("score"), "range").rowsBetween(Window.unboundedPreceding, -1)
+    placed = runs.withColumn("before", F.coalesce(F.sum("n").over(better), F.lit(0))).groupBy("label", "range").agg(
+        F.collect_list(F.struct("score", "start", "n", "before")).alias("runs"))
+    run = F.col("run")
+    return (found.select("label", "range", "ids").join(placed, ["label", "range"])
+            .select("label", "ids", F.explode("runs").alias("run"))
+            .select("label", "run", F.posexplode(F.slice("ids", run["start"] + 1, run["n"])).alias("at", "device_type_id"))
+            .select("label", "device_type_id", "run.score", (run["before"] + F.col("at") + 1).cast("int").alias("rank")))
+
+
+def rank_candidates(labels: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` of :func:`score_candidates` with ``rank``, by score, model, id."""
     best_first = Window.partitionBy("label").orderBy(F.desc("score"), "model", "device_type_id")
     ranked = score_candidates(labels, catalog, k).withColumn("rank", F.row_number().over(best_first))
-    return ranked if k is None else ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k)
 
 
 def best_candidates(ranked: DataFrame) -> DataFrame:
@@ -138,38 +186,55 @@ def best_candidates_top1(labels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- containment
 
-def _substrings(col: Column, max_len: Column | None = None) -> Column:
-    """Distinct non-empty substrings of a string, at most ``max_len`` long (empty for '' or null)."""
-    n = F.length(col)
-    longest = n if max_len is None else F.least(n, max_len)
-    starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.flatten(F.transform(
-        starts, lambda i: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.least(longest, n - i + 1), F.lit(0))),
-            lambda k: F.substring(col, i, k)))))
+def _contained(inner: list[str], outer: list[str]) -> tuple[list[int], list[int]]:
+    """Places ``(i, j)`` where ``outer[j]`` contains ``inner[i]``: an automaton of ``inner`` reads each ``outer`` once."""
+    import ahocorasick
+
+    places: dict[str, list[int]] = {}
+    for i, text in enumerate(inner):
+        places.setdefault(text, []).append(i)
+    automaton = ahocorasick.Automaton()
+    for text, own in places.items():
+        automaton.add_word(text, own)
+    automaton.make_automaton()
+    found: tuple[list[int], list[int]] = [], []
+    for j, text in enumerate(outer):
+        for own in {id(own): own for _, own in automaton.iter(text)}.values():
+            found[0].extend(own)
+            found[1].extend([j] * len(own))
+    return found
 
 
 def containment_pairs(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     """(label, device_type_id, model, target) where one non-empty string contains the other.
 
-    Case-sensitive. Two equi-joins: substrings of labels against targets, and
-    substrings of targets against labels, then de-duplicated per pair. A
-    label's substrings are cut at the longest catalog value (read once from
-    the bounded catalog), so a long free-text label costs its length times
-    that bound, not its length squared.
+    Case-sensitive. Labels and catalog are cut into blocks of bounded size; for
+    each pair of blocks, all labels are looked for in all values at once, and
+    the reverse. The time is that of reading the strings, however long they are.
     """
-    lab = labels.select("label").where(F.length("label") > 0)
-    cat = catalog.where(F.length("target") > 0).select(
-        F.col("id").alias("device_type_id"), "model", "target")
-    longest = cat.agg(F.max(F.length("target"))).first()[0] or 0
-    lab_subs = lab.select("label", F.explode(_substrings(F.col("label"), F.lit(longest))).alias("_sub"))
-    target_in_label = lab_subs.join(cat, F.col("_sub") == F.col("target")).drop("_sub")
-    cat_subs = cat.select("device_type_id", "model", "target",
-                          F.explode(_substrings(F.col("target"))).alias("_sub"))
-    label_in_target = cat_subs.join(lab, F.col("_sub") == F.col("label")).drop("_sub")
-    cols = ["label", "device_type_id", "model", "target"]
-    return target_in_label.select(*cols).unionByName(label_in_target.select(*cols)) \
-        .dropDuplicates(["label", "device_type_id"])
+    spark = labels.sparkSession
+    lab = materialize(labels.select("label").where(F.length("label") > 0))
+    cat = catalog.where(F.length("target") > 0).select(F.col("id").alias("device_type_id"), "model", "target")
+    label_blocks, type_blocks = (max(1, math.ceil(side.count() / AUTOMATON_STRINGS)) for side in (lab, cat))
+    pair = ["_label_block", "_type_block"]
+
+    def of_blocks(lab: pd.DataFrame, cat: pd.DataFrame) -> pd.DataFrame:
+        names, values = lab["label"].tolist(), cat["target"].tolist()
+        if not names or not values:
+            return pd.DataFrame({name: [] for name in ("label", "device_type_id", "model", "target")})
+        in_value, in_label = _contained(names, values), _contained(values, names)
+        at = pd.DataFrame({"label": in_value[0] + in_label[1], "type": in_value[1] + in_label[0]}).drop_duplicates()
+        types = cat.iloc[at["type"]]
+        return pd.DataFrame({"label": lab["label"].to_numpy()[at["label"]], "device_type_id": types["device_type_id"].to_numpy(),
+                             "model": types["model"].to_numpy(), "target": types["target"].to_numpy()})
+
+    asked = lab.withColumn(pair[0], F.pmod(F.xxhash64("label"), F.lit(label_blocks)).cast("int")).withColumn(
+        pair[1], _every(type_blocks))
+    held = cat.withColumn(pair[1], F.pmod(F.xxhash64("device_type_id"), F.lit(type_blocks)).cast("int")).withColumn(
+        pair[0], _every(label_blocks))
+    ship_package(spark)
+    return asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(
+        of_blocks, "label string, device_type_id long, model string, target string")
 
 
 def auto_match(labels: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invrecon.functions.text import series
+from invrecon.functions.text import na_to_null, series
 from invrecon.operators import matching, merge, reconcile
 from invrecon.plans import ap_import, models
 from invrecon.session import fresh_dir, materialize, saved
 from invrecon.sinks import files
 from invrecon.sinks.store import append
 from invrecon.sources import ap as ap_source
+from invrecon.sources import ap_files
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources.store import read_store
 from invrecon.sources.tables import read_table
@@ -82,7 +83,7 @@ def resolve_ap_interface(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_labels_ap(spark: SparkSession, root: str) -> DataFrame:
-    return matching.label_counts(ap_source.records(_replies(spark, root)), "model")
+    return matching.label_counts(ap_source.records(_replies(spark, root)).withColumn("model", na_to_null("model")), "model")
 
 
 def label_series(spark: SparkSession, root: str) -> DataFrame:
@@ -122,16 +123,30 @@ def ensure_tag_locations(spark: SparkSession, root: str) -> DataFrame:
 IMPORT_COLUMNS = ["wlc", "ap_name", "outcome", "reason", "device_type_id", "site_id", "location_id"]
 
 
-def import_access_points(spark: SparkSession, root: str) -> DataFrame:
-    """Run the AP import into a new catalog version; one outcome per (wlc, name)."""
-    catalog, run = _plan(spark, root, eager=True)
-    store = read_table(spark, root, "model_mappings")
+def run_import(spark: SparkSession, root: str, catalog: catalog_source.Catalog, store: DataFrame, versions: str) -> DataFrame:
+    """Import the AP replies under ``root`` into ``catalog`` as a new version; return the reports with their outcomes."""
+    run = ap_import.plan(catalog, _replies(spark, root), store, read_table(spark, root, "review_decisions"), eager=True)
     tables = ap_import.inserts(run, catalog)
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types, "ap",
                                                      states=("auto",))
-    versions = fresh_dir(spark, "ap-import") + "/versions"
     catalog_source.publish(spark, catalog, tables, versions, ap_import.outcome_log(run))
-    return run.reports.select(*IMPORT_COLUMNS)
+    return run.reports
+
+
+def import_access_points(spark: SparkSession, root: str) -> DataFrame:
+    """Run the AP import into a new catalog version; one outcome per (wlc, name)."""
+    versions = fresh_dir(spark, "ap-import") + "/versions"
+    return run_import(spark, root, catalog_source.load(spark, root), read_table(spark, root, "model_mappings"),
+                      versions).select(*IMPORT_COLUMNS)
+
+
+def read_ap_reply_files(spark: SparkSession, root: str) -> DataFrame:
+    """The AP records in whole reply files; broken elements go to a quarantine with file name and position."""
+    path = fresh_dir(spark, "ap-reply-files")
+    ap_files.land(read_table(spark, root, "ap_reply_files"), path)
+    found = ap_files.read(spark, path)
+    found.where("state = 'broken'").select("file_name", "seq", "xml").write.parquet(fresh_dir(spark, "ap-files-quarantine"))
+    return found.drop("file_name", "xml")
 
 
 def ap_outcome_by_controller(spark: SparkSession, root: str) -> DataFrame:

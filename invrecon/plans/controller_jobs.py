@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invrecon.functions.text import na_to_null
 from invrecon.operators import matching, merge
 from invrecon.plans import controller_import
 from invrecon.session import fresh_dir
@@ -35,7 +36,7 @@ def with_device_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_labels_controller(spark: SparkSession, root: str) -> DataFrame:
-    return controller_import.labels(_replies(spark, root))
+    return controller_import.labels(_replies(spark, root)).where(na_to_null("label").isNotNull())
 
 
 def _labels_and_types(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +51,7 @@ def fuzzy_score_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return matching.rank_candidates(*_labels_and_types(spark, root)).select("label", "device_type_id", "score", "rank")
+    return matching.rank_all_candidates(*_labels_and_types(spark, root))
 
 
 def top_k_candidates(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from invrecon.operators.reconcile import site_ids
 from invrecon.plans import models, sheet_import
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources import sheet as sheet_source
-from invrecon.sources.tables import read_table
+from invrecon.sources.tables import CATALOG_TABLES, read_table
 from invrecon.session import fresh_dir
 
 
@@ -295,6 +295,25 @@ def publish_catalog_version(spark: SparkSession, root: str) -> DataFrame:
                                  "table_name string, layers int, row_count bigint, version string")
 
 
+def merge_catalog_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Import the sheet and then the access points, and merge both versions' layers into one complete version."""
+    from invrecon.plans import ap_jobs
+    catalog, store = _catalog_store(spark, root)
+    versions = fresh_dir(spark, "merge") + "/versions"
+    sheet_import.execute(spark, catalog, _raw(spark, root), store, versions)
+    second = catalog_source.load_current(spark, root, versions)
+    ap_jobs.run_import(spark, root, second, spark.read.schema(store.schema).parquet(*second.layers["model_mappings"]), versions)
+    merged = catalog_source.load_version(spark, catalog_source.merge(spark, versions))
+    counts = None
+    for name in CATALOG_TABLES:
+        before = catalog.table(name).select("id", F.lit(True).alias("_before"))
+        table = merged.table(name).select("id").join(before, "id", "left").agg(
+            F.lit(name).alias("table_name"), F.count("_before").alias("n_before"),
+            F.count_if(F.col("_before").isNull()).alias("n_added"), F.count(F.lit(1)).alias("n_rows"))
+        counts = table if counts is None else counts.unionByName(table)
+    return counts
+
+
 def apply_review_choices(spark: SparkSession, root: str) -> DataFrame:
     """People's rank choices on sheet labels turned into matches (ranks 1 to 15)."""
     from invrecon.sources.store import MAX_RANK

@@ -69,24 +69,24 @@ def leaf_texts(xml: str | None) -> dict[str, str] | None:
     return found
 
 
-def parse(replies: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
-    """The landing columns, the chosen record ``fields`` (default all) and ``malformed``."""
+def parse(replies: DataFrame, fields: Iterable[str] | None = None, keep: list[str] = LANDING_COLUMNS) -> DataFrame:
+    """The columns ``keep``, the chosen record ``fields`` (default all) and ``malformed``."""
     ship_package(replies.sparkSession)
     leaves = [(f, leaf) for f, leaf in AP_LEAVES if fields is None or f in fields]
     texts = [f for f, _ in leaves] + ["malformed"]
-    schema = T.StructType([replies.schema[c] for c in LANDING_COLUMNS] + [T.StructField(f, T.StringType())
+    schema = T.StructType([replies.schema[c] for c in keep] + [T.StructField(f, T.StringType())
                                                                           for f in texts])
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = batch.column("xml").to_pylist()
             found = [leaf_texts(xml) for xml in raw]
-            columns = [batch.column(c) for c in LANDING_COLUMNS]
+            columns = [batch.column(c) for c in keep]
             columns += [pa.array([(f or {}).get(leaf) for f in found], pa.string()) for _, leaf in leaves]
             columns.append(pa.array([(xml or "") if f is None else None for xml, f in zip(raw, found)], pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, LANDING_COLUMNS + texts)
+            yield pa.RecordBatch.from_arrays(columns, [*keep, *texts])
 
-    return replies.select(*LANDING_COLUMNS, "xml").mapInArrow(parse_batches, schema)
+    return replies.select(*keep, "xml").mapInArrow(parse_batches, schema)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -116,3 +116,28 @@ def publish(spark: SparkSession, parent: Catalog, inserts: dict[str, DataFrame],
     files.write_text(spark, f"{path}/{MANIFEST}", json.dumps(layers, indent=1))
     files.write_text(spark, f"{path}/{COMPLETE}", "")
     return path
+
+
+def merge(spark: SparkSession, versions: str) -> str:
+    """Rewrite the newest version's layers as a version with one layer per table; return its path.
+
+    The new version doesn't need the earlier ones. Readers go on with the old
+    version until the last table is written and then switch to all tables at
+    once. A merge that stops midway, or during which another version was
+    published, changes nothing for them.
+    """
+    source = latest_complete(spark, versions)
+    if source is None:
+        raise ValueError(f"no complete version under {versions}")
+    old = json.loads(files.read_text(spark, f"{source}/{MANIFEST}"))
+    path, layers = next_version_path(spark, versions), {}
+    for name, paths in old.items():
+        schema = spark.read.parquet(paths[0]).schema
+        layers[name] = [table_path(path, name)]
+        # Small layers are read together, so many small files become few.
+        spark.read.schema(schema).parquet(*paths).write.mode("errorifexists").parquet(*layers[name])
+    files.write_text(spark, f"{path}/{MANIFEST}", json.dumps(layers, indent=1))
+    if latest_complete(spark, versions) != source:
+        raise RuntimeError("another version was published during the merge; merge again")
+    files.write_text(spark, f"{path}/{COMPLETE}", "")
+    return path

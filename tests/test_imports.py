@@ -200,10 +200,10 @@ def test_ap_stream_resumes_after_a_stop(spark, small_dir):
     landing, state, checkpoint, versions = (f"{work}/landing", f"{work}/state",
                                             f"{work}/checkpoint", f"{work}/versions")
     early.repartition(2).write.parquet(f"{landing}/part=1")
-    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions).awaitTermination()
+    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions, bytes_per_batch=1).awaitTermination()
     first_versions = len(catalog_source._version_names(spark, versions))
     late.repartition(2).write.parquet(f"{landing}/part=2")
-    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions).awaitTermination()
+    ap_stream.start(spark, small_dir, landing, state, checkpoint, versions, bytes_per_batch=1).awaitTermination()
 
     got = {(r.wlc, r.ap_name): (r.outcome, r.device_type_id)
            for r in ap_stream.current_outcomes(spark, state).collect()}
@@ -212,8 +212,38 @@ def test_ap_stream_resumes_after_a_stop(spark, small_dir):
     assert got == want
     # The restart processed only the new files: two more batches, not four.
     assert len(catalog_source._version_names(spark, versions)) == first_versions + 2
-    # No id was published twice across the batches.
-    current = catalog_source.load_current(spark, small_dir, versions)
-    for name in ("devices", "interfaces", "ip_addresses", "site_locations", "sites"):
-        table = current.table(name)
-        assert table.count() == table.select("id").distinct().count(), name
+    assert_streamed_catalog(spark, small_dir, versions, got)
+
+
+def assert_streamed_catalog(spark, root, versions, outcomes):
+    """Every id once, every child with its parent, and one device for each created access point."""
+    from invrecon.sources import catalog as catalog_source
+    current = catalog_source.load_current(spark, root, versions)
+    for name in ("sites", "site_locations", "devices", "interfaces", "ip_addresses"):
+        ids = current.table(name).select("id")
+        assert ids.count() == ids.distinct().count(), name
+    added = current.devices.join(read_table(spark, root, "devices"), "id", "left_anti")
+    assert added.join(current.site_locations, added.location_id == current.site_locations.id, "left_anti").isEmpty()
+    assert added.join(current.interfaces, added.id == current.interfaces.device_id, "left_anti").isEmpty()
+    assert {row.name for row in added.collect()} >= {name for (_, name), (of, _) in outcomes.items() if of == "created"}
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_names(spark, small_dir):
+    from invrecon.session import fresh_dir
+    work = fresh_dir(spark, "ap-stream-small")
+    paths = [f"{work}/{name}" for name in ("landing", "state", "checkpoint", "versions")]
+    replies = read_table(spark, small_dir, "ap_replies")
+    replies.coalesce(1).write.parquet(f"{paths[0]}/part=1")
+    ap_stream.start(spark, small_dir, *paths).awaitTermination()
+    before = {row.ap_name: row.outcome for row in ap_stream.current_outcomes(spark, paths[1]).collect()}
+    # One made-up access point, like a created one but with a name of its own.
+    created = next(name for name, outcome in sorted(before.items(), key=str) if outcome == "created")
+    new = replies.where(F.contains("xml", F.lit(f"<name>{created}</name>"))).limit(1).select(
+        *[F.lit(10**9).alias(c) if c == "reply_id" else c for c in replies.columns if c != "xml"],
+        F.replace("xml", F.lit(created), F.lit("ap-made-up-1")).alias("xml"))
+    new.coalesce(1).write.parquet(f"{paths[0]}/part=2")
+    ap_stream.start(spark, small_dir, *paths).awaitTermination()
+    after = {row.ap_name: row.outcome for row in ap_stream.current_outcomes(spark, paths[1]).collect()}
+    assert after == before | {"ap-made-up-1": "created"}
+    first, second = (ap_stream.buckets_of(spark, paths[1], batch) for batch in (0, 1))
+    assert sum(folder != first.get(bucket) for bucket, folder in second.items()) == 1
