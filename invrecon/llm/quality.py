@@ -121,7 +121,9 @@ def _judged(docs: DataFrame, host: str) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``_verdict``: the counts, ``base_failed`` and ``kept``."""
     lost = saved(boilerplate(saved(measured(docs, host), "measured")), "boilerplate_lines").select(
         F.struct("doc_id", "text_key", "host").alias("_id"), F.col("keys").alias("_keys"))
-    found = docs.withColumn("_own", F.struct(*_identity(host))).join(lost, F.col("_own") == F.col("_id"), "left")
+    # The list grows with the documents, so it is never broadcast, however short it looks.
+    found = docs.withColumn("_own", F.struct(*_identity(host))).join(
+        lost.hint("merge"), F.col("_own") == F.col("_id"), "left")
     # Nondeterministic only so that a filter on the verdict doesn't work it out a second time.
     cleaned = F.pandas_udf(_cleaned, ", ".join(f"{name} long" for name in (*_COUNTS, "n_left")) + ", text binary")
     found = found.withColumn("_found", cleaned.asNondeterministic()(F.col("text").cast("binary"), "_keys"))

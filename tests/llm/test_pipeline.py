@@ -7,17 +7,19 @@ import random
 import pytest
 
 import corpus_pipeline
+from invrecon.session import saved
 
 
-@pytest.fixture(scope="module")
-def unnamed(spark):
+@pytest.fixture(scope="module", params=["rows", "table"])
+def unnamed(spark, request):
     """Different texts without an id or under one id, and copies of one of them."""
     rng = random.Random(8)
     prose = lambda: "\n".join(" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30)) for _ in range(3))
     rows = [(None, prose()) for _ in range(6)] + [(1, prose()) for _ in range(3)] + [(3, prose())]
     rows += [(2, rows[-1][1]), (None, rows[-1][1])]
-    return spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows],
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows],
                                  "doc_id long, text string, lang string, source string, n_chars int")
+    return saved(docs, "unnamed") if request.param == "table" else docs
 
 
 def test_stages_keep_different_texts_without_an_id_of_their_own(spark, unnamed):
