@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,17 @@ from invrecon.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a key of each row's own; written once, so that every read has the same keys.
+    """``docs`` with ``_row``, a key of each row's own that is the same whenever it is read.
 
-    Documents without a ``doc_id``, or with one that others have too, stay documents of their own.
+    Documents without a ``doc_id``, or with one that others have too, stay
+    documents of their own. Rows of a Parquet table are known by file and
+    position; anything else is written once with a number for each row.
     """
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    try:
+        return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                                F.col("_metadata.row_index").alias("at")))
+    except AnalysisException:
+        return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
 
 
 def _by_order(keyed: DataFrame) -> DataFrame:
