@@ -34,6 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"                      # stands for a space in the vocabulary
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED_WORDS = 600_000            # per Python worker; beyond that it starts anew, which only costs time
+REMEMBERED_CHARS = 10_000_000         # of these words; text without spaces is one long word
 ROWS_AT_ONCE = 256
 
 
@@ -52,6 +53,7 @@ class PieceEncoder:
         self.order = {piece: at for at, piece in enumerate(self.pieces)}   # the best score first
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.words: dict[str, tuple[bytes, str]] = {}   # ids as 32-bit numbers, and written
+        self.held = 0                                   # letters of these words
         self.differences = 0
 
     def merge(self, word: str) -> tuple[int, ...]:
@@ -98,9 +100,10 @@ class PieceEncoder:
         """Every text's token ids, as the library gives them without begin and end ids, also joined by commas."""
         split = [words_of(text) for text in texts]
         new = set(chain.from_iterable(split)).difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
+        if len(self.words) + len(new) > REMEMBERED_WORDS or self.held > REMEMBERED_CHARS:
             self.words.clear()
-            new = set(chain.from_iterable(split))
+            self.held, new = 0, set(chain.from_iterable(split))
+        self.held += sum(map(len, new))
         self.learn(list(new))
         for words in split:
             found = [self.words[word] for word in words]

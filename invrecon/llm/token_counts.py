@@ -25,6 +25,7 @@ from invrecon.sources.tables import read_table
 UNKNOWN_PENALTY = 10.0
 MAX_NODES = 2_000_000         # of a Python worker's trie; beyond that it starts anew, which only costs time
 MAX_TRIE_CHARS = 256         # of a word in the trie; longer ones leave no nodes
+REMEMBERED_CHARS = 20_000_000   # of all whole words; text without spaces is one long word
 
 
 def rank_scores(model: bytes) -> dict[str, float]:
@@ -56,13 +57,15 @@ class CountingTrie:
         self.children: dict[int, int] = {}   # by parent node and letter
         self.score, self.tokens = [0.0], [0]
         self.ends: dict[str, int] = {}       # tokens of whole words
+        self.held = 0                        # their letters
 
     def total(self, words: list[str]) -> int:
         """Tokens of ``words``, given without their first blank."""
-        if len(self.score) > MAX_NODES:
+        if len(self.score) > MAX_NODES or self.held > REMEMBERED_CHARS:
             self.clear()
         for word in set(words).difference(self.ends):
             self.ends[word] = self.count(BLANK + word)
+            self.held += len(word)
         return sum(map(self.ends.__getitem__, words))
 
     def _add(self, word: str, end: int, path: list[int]) -> int:

@@ -7,6 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer, models
 
+from invrecon.llm import piece_encoding, token_counts
 from invrecon.llm.piece_encoding import BLANK, PieceEncoder, encode_documents, read_model
 from invrecon.llm.token_counts import CountingTrie, count_tokens, rank_scores
 
@@ -38,6 +39,20 @@ def test_round_trip_of_documents(documents):
     assert encode_documents(documents((1, "x")).limit(0), read_model()).count() == 0
 
 
+def test_memory_is_bounded_for_text_without_spaces(monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(piece_encoding, "REMEMBERED_CHARS", 20_000)
+    monkeypatch.setattr(token_counts, "REMEMBERED_CHARS", 20_000)
+    encoder, trie = PieceEncoder(read_model()), CountingTrie(rank_scores(read_model()))
+    for _ in range(60):
+        text = "".join(rng.choices("日本語の文", k=3000))
+        (ids, _), = encoder.encode([text])
+        assert ids == encoder.library.encode(text)
+        assert trie.total([text]) == trie.count(BLANK + text)
+        for words in (encoder.words, trie.ends):
+            assert sum(map(len, words)) <= 20_000 + 3000
+
+
 def test_trie_counts_are_those_of_the_best_split(texts):
     scores = rank_scores(read_model())
     entries = [("<unk>", 0.0), *((f"<0x{b:02X}>", -100.0) for b in range(256)), *scores.items()]
