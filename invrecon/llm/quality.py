@@ -8,7 +8,9 @@ which little is left is rejected.
 
 Copies of a text would make all its lines look like boilerplate. The documents
 of a group of near copies therefore count once; removing copies is left to the
-near-duplicate operators.
+near-duplicate operators. Pages that consist mostly of one long notice look like
+near copies of one another, too. What tells them apart is a line of their own: in
+an edited copy even a changed line begins or ends like that of other copies.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ MAX_REPEATED_SHARE = 50           # percent of the words
 MIN_DOCUMENTS = 20                # a line in fewer documents of a host is never boilerplate
 MIN_LEFT = 0.2                    # share of the words that must remain
 _BLANKS = b" \t\n\r\x0b\x0c"
+END_WORDS = 4                     # at either end of a line, by which an edited line is known
 _SYMBOLS = b"#*$%&|<>"
 _NOT_FIRST_BYTES = bytes(range(0x80, 0xC0))   # of a character in UTF-8
 _SAME = bytes(ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
@@ -59,6 +62,15 @@ def line_key(line: bytes) -> int | None:
     return _hash(b" ".join(words)) if words else None
 
 
+def line_ends(line: bytes) -> tuple[int | None, int | None]:
+    """Hashes of a line's first and last words, at most half of them each; None for a line under four words."""
+    words = line.translate(_SAME).split()
+    if len(words) < END_WORDS:
+        return None, None
+    n = min(END_WORDS, len(words) // 2)
+    return tuple(xxhash.xxh32_intdigest(b" ".join(part)) - (1 << 31) for part in (words[:n], words[-n:]))
+
+
 def without_lines(text: bytes, keys: list[int]) -> bytes:
     """``text`` without the lines that have one of ``keys``."""
     removed = set(keys)
@@ -76,19 +88,54 @@ def _identity(host: str) -> list[Column]:
 
 
 def measured(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id``, ``text_key`` and ``host`` (hashed), the text's ``fingerprint`` and the ``keys`` of its lines."""
+    """``doc_id``, ``text_key`` and ``host`` (hashed), the text's ``fingerprint``, and its lines' ``keys`` and ends."""
     ship_package(docs.sparkSession)
-    names = ["doc_id", "text_key", "host", "fingerprint", "keys"]
+    names = ["doc_id", "text_key", "host", "fingerprint", "keys", "begins", "ends"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text.as_py() or b"" for text in batch.column(3)]
-            keys = [list({key for line in text.split(b"\n") if (key := line_key(line)) is not None}) for text in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(map(fingerprint, texts), pa.int64()),
-                                              pa.array(keys, pa.list_(pa.int64()))], names)
+            lines = [{key: line for line in text.split(b"\n") if (key := line_key(line)) is not None} for text in texts]
+            ends = [[line_ends(line) for line in found.values()] for found in lines]
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:3], pa.array(map(fingerprint, texts), pa.int64()),
+                pa.array([list(found) for found in lines], pa.list_(pa.int64())),
+                *(pa.array([[pair[side] for pair in found] for found in ends], pa.list_(pa.int32())) for side in (0, 1))], names)
 
     return docs.select(*_identity(host), F.col("text").cast("binary")).mapInArrow(
-        measure, "doc_id long, text_key long, host long, fingerprint long, keys array<long>")
+        measure, "doc_id long, text_key long, host long, fingerprint long, keys array<long>, begins array<int>, ends array<int>")
+
+
+def pages_apart(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """``host``, ``text_key`` and ``own``: texts that look like copies but have lines of their own.
+
+    Only groups of 20 texts or more can matter. A line is a text's own if its
+    beginning and its end are each in fewer than 10 texts of the group. Where
+    at least half of a group's texts have one, they are pages of one template.
+    ``own`` is the same for texts with the same own lines; one of its values,
+    for which the group itself stands, is left out.
+    """
+    group = ["host", "like"]
+    texts = documents.select("host", "fingerprint", "text_key").distinct().join(
+        copies, F.col("fingerprint") == F.col("node"), "left").select(
+            "host", "text_key", F.coalesce("root", "fingerprint").alias("like"))
+    large = texts.groupBy(*group).agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= MIN_DOCUMENTS)
+    members = saved(texts.join(large, group), "large_groups")
+    lines = saved(documents.join(members, ["host", "text_key"]).select(
+        *group, "n_texts", "text_key", F.explode(F.arrays_zip("keys", "begins", "ends")).alias("line"))
+        .where("line.begins IS NOT NULL").groupBy(*group, "n_texts", "text_key", F.col("line.keys").alias("key"))
+        .agg(F.first("line.begins").alias("begin"), F.first("line.ends").alias("end")), "lines_of_groups")
+    different = lines.groupBy(*group, "key").agg(
+        F.count("*").alias("n"), F.first("begin").alias("begin"), F.first("end").alias("end"))
+    ends = different.select(*group, "key", "n", F.posexplode(F.array("begin", "end")).alias("side", "words"))
+    common = ends.groupBy(*group, "side", "words").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= MIN_DOCUMENTS // 2).drop("n")
+    own_lines = different.select(*group, "key").join(ends.join(common, [*group, "side", "words"]), [*group, "key"], "left_anti")
+    own = saved(lines.join(own_lines, [*group, "key"]).groupBy(*group, "n_texts", "text_key").agg(
+        F.min("key").alias("own")), "own_lines")
+    templates = own.groupBy(*group, "n_texts").agg(F.count("*").alias("n"), F.min("own").alias("first")).where(
+        2 * F.col("n") >= F.col("n_texts")).select(*group, "first")
+    return own.join(templates, group).where("own <> first").select("host", "text_key", "own")
 
 
 def boilerplate(documents: DataFrame) -> DataFrame:
@@ -97,10 +144,12 @@ def boilerplate(documents: DataFrame) -> DataFrame:
     ``documents`` comes from :func:`measured`. Documents without a host form a
     host of their own.
     """
-    copies = fingerprint_groups(saved(documents.select("fingerprint").distinct(), "text_prints"))
+    copies = saved(fingerprint_groups(saved(documents.select("fingerprint").distinct(), "text_prints")), "text_groups")
     lines = documents.join(copies, F.col("fingerprint") == F.col("node"), "left").select(
         "host", F.coalesce("root", "fingerprint").alias("like"), F.explode("keys").alias("key"))
-    heavy = saved(lines.groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(
+    apart = saved(pages_apart(documents, copies), "pages_apart")
+    more = documents.join(apart, ["host", "text_key"]).select("host", F.col("own").alias("like"), F.explode("keys").alias("key"))
+    heavy = saved(lines.unionByName(more).groupBy("host", "key", "like").agg(F.lit(1)).groupBy("host", "key").agg(
         F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("host", "key"), "boilerplate")
     return (documents.select("doc_id", "text_key", "host", F.explode("keys").alias("key")).join(heavy, ["host", "key"])
             .groupBy("doc_id", "text_key", "host").agg(F.collect_set("key").alias("keys")))

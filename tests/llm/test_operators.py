@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -173,3 +174,38 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(documents):
     pages = [(i, f"{notice}\n{prose(12)}") for i in range(25)]
     rows = quality.judge(documents(*pages, *((100 + i, prose(5)) for i in range(3000)))).where("doc_id < 100").collect()
     assert len(rows) == 25 and not any(row.base_failed or row.kept for row in rows)
+
+
+def test_pages_around_one_long_notice_are_rejected_but_edited_copies_are_not(documents):
+    rng = random.Random(12)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    notice, article = prose(800), [prose(200).split() for _ in range(8)]
+
+    def edited():
+        lines = [list(line) for line in article]
+        rng.choice(lines)[rng.randrange(200)] = prose(1)
+        return "\n".join(map(" ".join, lines))
+
+    table = documents(*((i, f"{notice}\n{prose(12)}") for i in range(120)), *((1000 + i, edited()) for i in range(120)),
+                      *((2000 + i, f"{prose(300)}") for i in range(5)))
+    rows = quality.judge(table).collect()
+    assert {row.doc_id for row in rows if row.kept} == {*range(1000, 1120), *range(2000, 2005)}
+
+
+def test_counts_match_their_definition(documents):
+    rng = random.Random(13)
+    texts = ["", " \t\n", "a", "a b c a b c", "é#é |x|\n\nq\nq\n q\n", *(
+        "".join(rng.choices(["a", "b ", " ", "\n", "é", "#", "<", "\u00a0", "日"], k=rng.randrange(200))) for _ in range(60))]
+
+    def counts(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated))
+
+    rows = quality.judge(documents(*enumerate(texts))).collect()
+    assert {row.doc_id: (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
+            for row in rows} == {i: counts(text) for i, text in enumerate(texts)}
+    assert quality.judge(documents((1, "x")).limit(0)).count() == 0
