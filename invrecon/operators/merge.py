@@ -99,6 +99,20 @@ def ensure_roles(role_names: DataFrame, roles: DataFrame) -> DataFrame:
         created.alias("created"))
 
 
+def claim_addresses(devices: DataFrame, ip_addresses: DataFrame, address: str, *order: str) -> DataFrame:
+    """``devices`` with an ``address``, and ``ip_reason``: ``address_taken`` where they can't have it.
+
+    An address is taken if the catalog holds it or a device earlier in
+    ``order``, which tells all devices apart, claims it.
+    """
+    claims = devices.where(F.col(address).isNotNull())
+    held = ip_addresses.select(F.col("address").alias(address)).distinct().withColumn("_held", F.lit(True))
+    firsts = claims.groupBy(address).agg(F.min(F.struct(*order)).alias("_first"))
+    taken = F.col("_held").isNotNull() | (F.col("_first") != F.struct(*order))
+    return (claims.join(held, address, "left").join(firsts, address)
+            .withColumn("ip_reason", F.when(taken, F.lit("address_taken"))).drop("_held", "_first"))
+
+
 def with_unique_slugs(rows: DataFrame, taken: DataFrame, *scope: str) -> DataFrame:
     """``rows`` with a suffix on every slug that is empty, in ``taken`` or another name's, within its ``scope``."""
     scoped = [c.withColumn("_scope", F.lit(1)) for c in (rows, taken)]

@@ -129,7 +129,7 @@ def run_import(spark: SparkSession, root: str, catalog: catalog_source.Catalog,
     tables = ap_import.inserts(run, catalog)
     tables["model_mappings"] = models.new_store_rows(run.labels, store, catalog.device_types, "ap",
                                                      states=("auto",))
-    catalog_source.publish(spark, catalog, tables, versions, ap_import.outcome_log(run))
+    catalog_source.publish(spark, catalog, tables, versions, ap_import.outcome_log(run, catalog))
     return run.reports
 
 

@@ -195,18 +195,16 @@ def plan(catalog: Catalog, replies: DataFrame, decisions: DataFrame,
     return ControllerRun(records=keep(out), types=types, roles=roles)
 
 
+def _created_addresses(run: ControllerRun) -> DataFrame:
+    """The records that become devices, with their ``address``."""
+    return run.records.where(F.col("outcome") == "created").withColumn("address", host_cidr("managementIpAddress"))
+
+
 def inserts(run: ControllerRun, catalog: Catalog, maker: str = DEFAULT_MAKER) -> dict[str, DataFrame]:
-    created = run.records.where(F.col("outcome") == "created")
-    devs = (created.join(run.roles.select("role", "role_id"), "role", "left")
+    devs = (_created_addresses(run).join(run.roles.select("role", "role_id"), "role", "left")
             .withColumn("id", stable_id("devices", "hostname", "site_id", F.lit(None).cast("string")))
-            .withColumn("interface_id", stable_id("interfaces", "id", F.lit(INTERFACE_NAME)))
-            .withColumn("address", host_cidr("managementIpAddress")))
-    taken = catalog.ip_addresses.select(F.col("address")).distinct().withColumn("_taken", F.lit(True))
-    firsts = devs.groupBy("address").agg(F.min(F.struct(*RECORD_ORDER)).alias("_first"))
-    ips = (devs.join(taken, "address", "left").join(firsts, "address")
-           .where(F.col("_taken").isNull() & (F.col("_first.reply_id") == F.col("reply_id"))
-                  & (F.col("_first.position") == F.col("position"))
-                  & (F.col("_first.fetched_at") == F.col("fetched_at"))))
+            .withColumn("interface_id", stable_id("interfaces", "id", F.lit(INTERFACE_NAME))))
+    ips = merge.claim_addresses(devs, catalog.ip_addresses, "address", *RECORD_ORDER).where(F.col("ip_reason").isNull())
     ip_rows = ips.select(stable_id("ip_addresses", "address").alias("id"), "address",
                          F.lit("reserved").alias("status"), F.lit("vip").alias("role"),
                          F.lit("dcim.interface").alias("assigned_object_type"),
@@ -232,11 +230,18 @@ def inserts(run: ControllerRun, catalog: Catalog, maker: str = DEFAULT_MAKER) ->
     }
 
 
-def outcome_log(run: ControllerRun) -> DataFrame:
-    recs = run.records.select(
+def outcome_log(run: ControllerRun, catalog: Catalog) -> DataFrame:
+    """(entity, key, outcome, reason) for switch records and roles.
+
+    A created switch whose address another device has gets no address; its
+    reason is ``address_taken``.
+    """
+    taken = merge.claim_addresses(_created_addresses(run), catalog.ip_addresses, "address", *RECORD_ORDER).where(
+        "ip_reason IS NOT NULL").select("reply_id", "position", "ip_reason")
+    recs = run.records.join(taken, ["reply_id", "position"], "left").select(
         F.lit("device").alias("entity"),
         F.concat(F.col("reply_id").cast("string"), F.lit(":"), F.col("position").cast("string")).alias("key"),
-        "outcome", "reason")
+        "outcome", F.coalesce("reason", "ip_reason").alias("reason"))
     roles = run.roles.select(F.lit("role").alias("entity"), F.col("role").alias("key"),
                              F.when(F.col("created"), "created").otherwise("skipped_existing").alias("outcome"),
                              F.lit(None).cast("string").alias("reason"))

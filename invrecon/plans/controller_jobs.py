@@ -142,7 +142,7 @@ def apply_controller_import(spark: SparkSession, root: str, sheets: str | None =
     catalog, run = _plan(spark, root, eager=True, sheets=sheets)
     versions = fresh_dir(spark, "controller-import") + "/versions"
     catalog_source.publish(spark, catalog, controller_import.inserts(run, catalog), versions,
-                           controller_import.outcome_log(run))
+                           controller_import.outcome_log(run, catalog))
     return run.records.select(*APPLY_COLUMNS)
 
 

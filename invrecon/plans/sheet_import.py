@@ -157,17 +157,7 @@ def created_devices(run: SheetRun, catalog: Catalog) -> DataFrame:
 
 def address_checks(devices: DataFrame, ip_addresses: DataFrame) -> DataFrame:
     """Created devices with an address, marked taken when the text exists or an earlier line has it."""
-    with_ip = devices.where(F.col("management_ip").isNotNull())
-    taken = ip_addresses.select(F.col("address").alias("management_ip")).distinct() \
-        .withColumn("_taken", F.lit(True))
-    firsts = with_ip.groupBy("management_ip").agg(
-        F.min(F.struct("source_file", "line_no")).alias("_first"))
-    checked = with_ip.join(taken, "management_ip", "left").join(firsts, "management_ip")
-    is_first = ((F.col("_first.source_file") == F.col("source_file"))
-                & (F.col("_first.line_no") == F.col("line_no")))
-    return checked.select(
-        "*", F.when(F.col("_taken") | ~is_first, F.lit("address_taken")).alias("ip_reason")
-    ).drop("_taken", "_first")
+    return merge.claim_addresses(devices, ip_addresses, "management_ip", "source_file", "line_no")
 
 
 def inserts(run: SheetRun, catalog: Catalog) -> dict[str, DataFrame]:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from invrecon.plans import ap_jobs, controller_jobs, reports, sheet_import, sheet_jobs
+from invrecon.plans import ap_import, ap_jobs, controller_import, controller_jobs, reports, sheet_import, sheet_jobs
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources.tables import read_table
 from invrecon.streaming import ap_stream, controller_latest
@@ -112,6 +113,22 @@ def test_access_point_import_creates_only_sites_it_needs(spark, small_dir):
     assert {r.name for r in run.new_sites.collect()} <= needed
 
 
+@pytest.mark.parametrize("feed", ["ap", "controller"])
+def test_created_devices_without_their_address_are_logged(spark, small_dir, feed):
+    jobs, plans, address = {"ap": (ap_jobs, ap_import, "ip_addr"),
+                            "controller": (controller_jobs, controller_import, "managementIpAddress")}[feed]
+    catalog, run = jobs._plan(spark, small_dir, eager=True)
+    created = run.reports if feed == "ap" else run.records
+    created = created.where(f"outcome = 'created' AND {address} IS NOT NULL")
+    held = F.concat(F.min(address), F.lit("/32"))   # one address that is new to the catalog becomes a held one
+    catalog = replace(catalog, ip_addresses=catalog.ip_addresses.unionByName(
+        created.agg(held.alias("address")), allowMissingColumns=True))
+    devices = plans.inserts(run, catalog)["devices"]
+    logged = plans.outcome_log(run, catalog).where("reason = 'address_taken'")
+    assert {row.outcome for row in logged.collect()} == {"created"}
+    assert logged.count() == created.count() - devices.where("primary_ip4_id IS NOT NULL").count()
+
+
 def test_malformed_xml_is_quarantined(spark):
     from invrecon.sources import ap as ap_source
     # Made-up controller elements for the test; the second is cut short on purpose.
