@@ -53,10 +53,6 @@ def cover_tree(points: np.ndarray, rows: np.ndarray) -> Ball:
     ball = Ball(rows, centre, float(away.max(initial=0.0)), float(np.linalg.norm(centre)))
     if len(rows) <= LEAF_ROWS:
         return ball
-    if ball.radius == 0:   # equal vectors: nothing to tell them apart by
-        ball.children = [Ball(part, centre, 0.0, ball.length) for part in
-                         np.array_split(rows, -(-len(rows) // LEAF_ROWS))]
-        return ball
     nearest, owner = np.full(len(rows), np.inf), np.zeros(len(rows), int)
     pick = int(away.argmax())
     for child in range(CHILDREN):
@@ -66,7 +62,11 @@ def cover_tree(points: np.ndarray, rows: np.ndarray) -> Ball:
         pick = int(nearest.argmax())
         if nearest[pick] <= ball.radius / 2:
             break
-    ball.children = [cover_tree(points, rows[owner == child]) for child in np.unique(owner)]
+    if owner.any():
+        ball.children = [cover_tree(points, rows[owner == child]) for child in np.unique(owner)]
+    else:   # equal vectors, whose mean may be off by rounding: nothing to tell them apart by
+        ball.children = [Ball(part, centre, ball.radius, ball.length) for part in
+                         np.array_split(rows, -(-len(rows) // LEAF_ROWS))]
     return ball
 
 

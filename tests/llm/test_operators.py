@@ -209,3 +209,15 @@ def test_counts_match_their_definition(documents):
     assert {row.doc_id: (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
             for row in rows} == {i: counts(text) for i, text in enumerate(texts)}
     assert quality.judge(documents((1, "x")).limit(0)).count() == 0
+
+
+def test_equal_vectors_of_any_size_are_searched():
+    rng = np.random.default_rng(14)
+    for size in (0, 1, 2_000_000_011):
+        data = np.vstack([np.repeat([[size, size // 3, -size // 7]], 700, axis=0), rng.integers(-9, 9, (40, 3))]).astype(float)
+        ids = rng.permutation(len(data))
+        found = vector_search.search(data[:3], ids[:3], data, ids, np.full(3, -np.inf))
+        scores = data.astype(np.int64) @ data[:3].astype(np.int64).T
+        for query in range(3):
+            best = sorted((-int(scores[i, query]), int(ids[i])) for i in range(len(data)) if i != query)[:5]
+            assert sorted((-score, int(ids[row])) for at, row, score in found if at == query) == best
