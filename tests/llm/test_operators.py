@@ -221,3 +221,12 @@ def test_equal_vectors_of_any_size_are_searched():
         for query in range(3):
             best = sorted((-int(scores[i, query]), int(ids[i])) for i in range(len(data)) if i != query)[:5]
             assert sorted((-score, int(ids[row])) for at, row, score in found if at == query) == best
+
+
+def test_tree_over_equal_vectors_ends_where_their_mean_is_rounded():
+    def leaves(ball):
+        return [row for child in ball.children for row in leaves(child)] if ball.children else list(ball.rows)
+
+    points = np.full((700, 3), 123_456_789_012_345_677.0 / 3)
+    assert np.ptp(points) == 0 < np.abs(points - points.mean(axis=0)).max()
+    assert sorted(leaves(vector_search.cover_tree(points, np.arange(700)))) == list(range(700))
