@@ -131,3 +131,11 @@ def test_containment_finds_targets_inside_long_labels(spark):
     got = {r.label: (r.device_type_id, r.n_perfect, r.is_equal)
            for r in auto_match(labels, catalog).collect()}
     assert got == {long_label: (1, 2, False), "7300-48": (1, 2, False)}
+
+
+def test_strings_of_many_lengths_are_scored_together(monkeypatch):
+    from invrecon.functions import score
+    monkeypatch.setattr(score, "CHUNK", 7)
+    labels, targets = ["AB" * n + "C" for n in range(1, 45, 4)], ["", None, *("BA" * n for n in range(1, 45, 5))]
+    want = [[score_pair(a, b) for b in targets] for a in labels]
+    assert score_matrix(labels, targets).tolist() == want
