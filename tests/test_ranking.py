@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from invrecon.functions.score import score_pair
@@ -82,3 +83,20 @@ def test_blocked_search_recalls_the_exhaustive_top_ten(spark, mid_dir):
     blocked = {(r.label, r.device_type_id)
                for r in controller_jobs.blocked_candidate_search(spark, mid_dir, k=10).collect()}
     assert len(exhaustive & blocked) / len(exhaustive) >= 0.95
+
+
+def test_types_that_share_a_value_are_scored_once_and_ranked_each(spark, monkeypatch):
+    from invrecon.operators import matching
+    scored = []
+    score = matching.score_matrix
+    monkeypatch.setattr(matching, "score_matrix", lambda labels, values: scored.append(len(values)) or score(labels, values))
+    types = pd.DataFrame({"id": range(600), "model": [f"m{i % 3}" for i in range(600)], "target": ["AB-1", "AB-2", None] * 200})
+    best = matching._best_of_block(["AB-2"], types, 4, matching.score_matrix)
+    assert scored == [3] and best["device_type_id"].tolist() == [1, 4, 7, 10] and best["score"].tolist() == [100] * 4
+
+    catalog = spark.createDataFrame(types.astype({"target": object}).where(types.notna(), None))
+    labels = spark.createDataFrame([("AB-2",), ("B",)], "label string")
+    assert matching._first_types(catalog, 4).count() == 12
+    assert {tuple(row) for row in matching.auto_match(labels, catalog).select("label", "device_type_id", "n_perfect").collect()} == {
+        ("AB-2", 1, 200), ("B", 0, 400)}
+    assert matching._contained_values(labels, catalog).count() == 3
