@@ -28,6 +28,7 @@ import os
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -58,7 +59,7 @@ BLANKS = ["\0", *(" " + chr(code) for code in range(0x3001) if chr(code).isspace
 LINE_ENDS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 PLAIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|)([!-&(-/:-@[-`{-~]*)")   # marks but no apostrophe
 # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, the others as U+0100 and up.
-BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
+BYTE_LETTERS = bytes(range(256)).decode("latin-1").translate(dict(zip([*range(33), *range(127, 161), 173], range(256, 324))))
 
 _COUNTS = np.array([1] + [count for count, _ in PACKS] + [0], np.int64)
 _POWERS = np.array([1 << bit for bit in range(61)], np.uint64)
@@ -196,16 +197,15 @@ class WordTokenizer(dict):
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _merged(self, part: str) -> bytes:
-        if part.isascii() and part[1:].isalpha():
-            letters = part.replace(" ", "\u0120")
-        else:
-            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        letters, _ = charmap_decode(part.encode(), "strict", BYTE_LETTERS)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(word):
             letters, marks = plain.groups()
-            ids = self._merged(letters) + (self[marks] if letters and marks else self._merged(marks))
+            ids = self._merged(letters or marks)
+            if letters and marks:
+                ids += self[marks]
         elif len(lines := LINE_ENDS.split(word)) > 1:   # the end of one line and the start of the next
             return b"".join(map(self.__getitem__, lines))
         else:

@@ -51,6 +51,14 @@ def test_words_are_encoded_like_whole_texts():
         assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_word_is_merged_once_and_its_marks_are_remembered(monkeypatch):
+    tokenizer, merged = WordTokenizer(read_tokenizer()), []
+    merge = tokenizer._merged
+    monkeypatch.setattr(tokenizer, "_merged", lambda part: merged.append(part) or merge(part))
+    assert len(list(tokenizer.encode([" zebra zebra Löwe Löwe;)", " Maus;)"]))) == 2
+    assert merged == ["", " zebra", " Löwe", " Löwe", ";)", " Maus"]
+
+
 def test_remembered_words_stay_within_their_bound(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 50_000)
     tokenizer = WordTokenizer(read_tokenizer())
