@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,14 @@ def test_ap_stream_equals_batch(spark, small_dir):
     assert stream == batch
 
 
+def test_landed_replies_can_be_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ap_stream, "ROW_GROUP_BYTES", 64 << 10)
+    replies = spark.range(8_000).select(F.timestamp_seconds("id").alias("landed_at"), F.sha2(F.col("id").cast("string"), 512).alias("xml"))
+    ap_stream.land(replies, str(tmp_path / "landing"))
+    groups = [pq.ParquetFile(file).num_row_groups for file in (tmp_path / "landing").glob("*.parquet")]
+    assert sum(groups) >= 8 and sum(groups) > len(groups)
+
+
 def test_controller_stream_keeps_latest(spark, small_dir):
     got = {r.hostname: (r.fetched_at, r.n_replies)
            for r in controller_latest.stream_controller_latest(spark, small_dir).collect()}
