@@ -4,7 +4,8 @@ Text becomes a row of symbols, one per character. An agenda holds every pair
 of neighbouring symbols whose joined text is in the vocabulary, ordered by
 score and then by position; the best pair is merged and its new neighbours
 join the agenda, until it is empty. Characters without an entry of their own
-become byte tokens.
+become byte tokens. The agenda of a short word is a plain list, as looking through
+it takes less time than keeping it sorted.
 
 No entry of such a vocabulary has a blank behind another character, so merges
 never cross the start of a word. Words are therefore encoded by themselves,
@@ -36,6 +37,7 @@ WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED_WORDS = 600_000            # per Python worker; beyond that it starts anew, which only costs time
 REMEMBERED_CHARS = 10_000_000         # of these words; text without spaces is one long word
 ROWS_AT_ONCE = 256
+SHORT_WORD = 48                       # characters
 
 
 class PieceEncoder:
@@ -52,12 +54,35 @@ class PieceEncoder:
         self.pieces = sorted(self.ids, key=lambda piece: -lib.get_score(self.ids[piece]))
         self.order = {piece: at for at, piece in enumerate(self.pieces)}   # the best score first
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words: dict[str, tuple[bytes, str]] = {}   # ids as 32-bit numbers, and written
-        self.held = 0                                   # letters of these words
+        self.written = [str(i) for i in range(lib.get_piece_size())]
+        self.words: dict[str, bytes] = {}   # ids as 32-bit numbers
+        self.held = 0                       # letters of these words
         self.differences = 0
 
-    def merge(self, word: str) -> tuple[int, ...]:
+    def merge(self, word: str) -> list[int]:
         """Token ids of one word (leading blanks included), by the agenda."""
+        symbols = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+        try:
+            return [self.ids[symbol] for symbol in symbols]
+        except KeyError:
+            return [i for symbol in symbols for i in
+                    ([self.ids[symbol]] if symbol in self.ids else [self.bytes[b] for b in symbol.encode()])]
+
+    def _merge_short(self, word: str) -> list[str]:
+        place, pieces, symbols, none = self.order.get, self.pieces, list(word), len(self.pieces)
+        # Each symbol's entry is the place of the text joined with the next one in the order of scores.
+        agenda = [place(word[i:i + 2], none) for i in range(len(word) - 1)]
+        while agenda and (best := min(agenda)) < none:
+            at = agenda.index(best)
+            joined = symbols[at] = pieces[best]
+            del symbols[at + 1], agenda[at]
+            if at < len(agenda):
+                agenda[at] = place(joined + symbols[at + 1], none)
+            if at:
+                agenda[at - 1] = place(symbols[at - 1] + joined, none)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
         order, pieces, symbols, n = self.order, self.pieces, list(word), len(word)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
         # An entry is the place of the joined text in the order of scores, then the left symbol's.
@@ -77,13 +102,7 @@ class PieceEncoder:
             previous = before[left]
             if previous >= 0 and (longer := order.get(symbols[previous] + joined)) is not None:
                 heapq.heappush(agenda, longer * n + previous)
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids.extend(self.bytes[b] for b in symbol.encode())
-        return tuple(ids)
+        return [symbol for symbol in symbols if symbol]
 
     def learn(self, words: list[str]) -> None:
         """Encode new words, given without their first blank, and hold them against the library.
@@ -92,9 +111,9 @@ class PieceEncoder:
         """
         for word, theirs in zip(words, self.library.encode(words, num_threads=1)):
             ids = self.merge(BLANK + word)
-            if word and ids != tuple(theirs):   # the library gives nothing for an empty text
-                ids, self.differences = tuple(theirs), self.differences + 1
-            self.words[word] = array("i", ids).tobytes(), ",".join(map(str, ids))
+            if word and ids != theirs:   # the library gives nothing for an empty text
+                ids, self.differences = theirs, self.differences + 1
+            self.words[word] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
         """Every text's token ids, as the library gives them without begin and end ids, also joined by commas."""
@@ -106,9 +125,8 @@ class PieceEncoder:
         self.held += sum(map(len, new))
         self.learn(list(new))
         for words in split:
-            found = [self.words[word] for word in words]
-            yield (array("i", b"".join([ids for ids, _ in found])).tolist(),
-                   ",".join([written for _, written in found]))
+            ids = array("i", b"".join(map(self.words.__getitem__, words))).tolist()
+            yield ids, ",".join(map(self.written.__getitem__, ids))
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids) if ids else ""

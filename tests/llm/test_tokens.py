@@ -30,6 +30,14 @@ def test_merging_agrees_with_the_library(texts):
     assert encoder.differences == 0
 
 
+def test_short_and_long_words_are_merged_alike(texts, monkeypatch):
+    encoder = PieceEncoder(read_model())
+    words = sorted({BLANK + word for text in texts for word in piece_encoding.words_of(text)})
+    short = [encoder.merge(word) for word in words if len(word) <= piece_encoding.SHORT_WORD]
+    monkeypatch.setattr(encoder, "_merge_short", encoder._merge_long)
+    assert short == [encoder.merge(word) for word in words if len(word) <= piece_encoding.SHORT_WORD]
+
+
 def test_round_trip_of_documents(documents):
     rows = encode_documents(documents((1, "two  words "), (1, "two  words "), (2, None), (None, "x")), read_model(),
                             keep_ids=True).collect()
