@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from dataclasses import replace
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from invrecon.plans import ap_import, ap_jobs, controller_import, controller_jobs, reports, sheet_import, sheet_jobs
+from invrecon.sources import ap as ap_source
 from invrecon.sources import catalog as catalog_source
 from invrecon.sources.tables import read_table
 from invrecon.streaming import ap_stream, controller_latest
@@ -138,6 +140,32 @@ def test_created_devices_without_their_address_are_logged(spark, small_dir, feed
     assert logged.count() == created.count() - devices.where("primary_ip4_id IS NOT NULL").count()
 
 
+# Elements made up for the test.
+@pytest.mark.parametrize("xml, texts", [
+    ("<a><b>1</b><c>2</c><b>3</b></a>", {"b": "1", "c": "2"}),
+    ("<a><x:b k='>' l=\"/\">1</x:b><:c > 2 </:c></a>", {"b": "1", "c": " 2 "}),
+    ("<a><b/>1<c />2<d k='1'/>3<e>4<f></f></e></a>", {}),
+    ("<a><b>1 &amp; 2</b><c><![CDATA[<d>3</d>]]></c><!--<e>4</e>--></a>", {"b": "1 & 2", "c": "<d>3</d>"}),
+    ("<a><b>1\r\n2</b></a>", {"b": "1\n2"}),
+    ("<a><b>1</a></b>", None), ("<a>1</a><b>2</b>", None), ("", None), (None, None),
+])
+def test_leaf_texts(xml, texts):
+    assert ap_source.leaf_texts(xml) == texts
+
+
+def test_plain_elements_are_read_without_a_call_for_each_tag():
+    def calls(leaves: int) -> int:
+        xml, seen = f"<a>{''.join(f'<b{i}>1</b{i}>' for i in range(leaves))}</a>", []
+        sys.setprofile(lambda frame, event, _: seen.append(frame) if event == "call" else None)
+        try:
+            assert len(ap_source.leaf_texts(xml)) == leaves
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    assert calls(500) == calls(5)
+
+
 def test_malformed_xml_is_quarantined(spark):
     from invrecon.sources import ap as ap_source
     # Made-up controller elements for the test; the second is cut short on purpose.
