@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from invrecon.functions.score import score_pair
@@ -100,3 +104,33 @@ def test_types_that_share_a_value_are_scored_once_and_ranked_each(spark, monkeyp
     assert {tuple(row) for row in matching.auto_match(labels, catalog).select("label", "device_type_id", "n_perfect").collect()} == {
         ("AB-2", 1, 200), ("B", 0, 400)}
     assert matching._contained_values(labels, catalog).count() == 3
+
+
+def test_each_beginning_of_a_window_is_read_once():
+    from invrecon.functions import score
+    texts = sorted(["WS-2960", "WS-2961", "WS-3750", "SX-2960"])
+    steps = score._steps(np.array([list(text.encode()) for text in texts], dtype=np.uint8))
+    assert sum(len(symbols) for symbols, _ in steps) == len({text[:n] for text in texts for n in range(1, 8)})
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "WSX-29 60", "".join(map(chr, range(200, 600)))])
+def test_scores_of_many_strings_match_the_definition(alphabet, monkeypatch):
+    from invrecon.functions import score
+    for name in ("CELLS", "WIDTH", "TABLE"):
+        monkeypatch.setattr(score, name, 7)
+    draw = random.Random(4)
+    labels, values = ([None, ""] + ["".join(draw.choices(alphabet, k=draw.choice([1, 4, 8, 9, 17, 34, 66]))) for _ in range(14)]
+                      for _ in range(2))
+    assert score.score_matrix(labels, values).tolist() == [[score.score_pair(x, y) for y in values] for x in labels]
+
+
+def test_types_of_one_score_come_as_one_row_for_each_label(monkeypatch):
+    from invrecon.operators import matching
+    held = pa.table({"id": [5, 2, 3, 4, 1], "model": ["b", "a", None, "a", "c"], "target": ["AB", "AB", "ABC", "", "AB"]})
+    for pairs in (1, 1000):
+        monkeypatch.setattr(matching, "SORTED_PAIRS", pairs)
+        rows = [row for runs, _, _ in matching._by_score(pa.table({"label": ["AB", "", "XB"]}), held, equal_first=True)
+                for row in runs.to_pylist()]
+        assert [(row["label"], row["score"], row["ids"]) for row in rows] == [
+            ("AB", 101, [2, 5, 1]), ("AB", 100, [3]), ("AB", 0, [4]), ("", 0, [3, 2, 4, 5, 1]),
+            ("XB", 50, [3, 2, 5, 1]), ("XB", 0, [4])]
