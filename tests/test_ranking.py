@@ -134,3 +134,20 @@ def test_types_of_one_score_come_as_one_row_for_each_label(monkeypatch):
         assert [(row["label"], row["score"], row["ids"]) for row in rows] == [
             ("AB", 101, [2, 5, 1]), ("AB", 100, [3]), ("AB", 0, [4]), ("", 0, [3, 2, 4, 5, 1]),
             ("XB", 50, [3, 2, 5, 1]), ("XB", 0, [4])]
+
+
+def test_pairs_are_scored_once_for_their_ranks_unless_the_catalog_has_several_ranges(spark, monkeypatch):
+    from invrecon.operators import matching
+    types = [(i, f"m{i % 4}", ["AB-1", "AB-2", "B", None][i % 3]) for i in range(40)]
+    catalog = spark.createDataFrame(types, "id long, model string, target string")
+    labels = spark.createDataFrame([("AB-2",), ("B",), ("",)], "label string")
+    want = {(label, tid, score, rank + 1) for label in ("AB-2", "B", "") for rank, (score, _, tid) in enumerate(
+        sorted(((score_pair(label, target), model, tid) for tid, model, target in types), key=lambda t: (-t[0], *t[1:])))}
+    scored, pairs = [], matching._of_block_pairs
+    monkeypatch.setattr(matching, "_of_block_pairs", lambda *sides: scored.append(sides) or pairs(*sides))
+    for size, passes in ((100, 1), (7, 2)):
+        monkeypatch.setattr(matching, "BLOCK_TYPES", size)
+        scored.clear()
+        ranked = matching.rank_all_candidates(labels, catalog).collect()
+        assert {(r.label, r.device_type_id, r.score, r["rank"]) for r in ranked} == want
+        assert len(ranked) == len(want) and len(scored) == passes
