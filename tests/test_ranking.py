@@ -151,3 +151,14 @@ def test_pairs_are_scored_once_for_their_ranks_unless_the_catalog_has_several_ra
         ranked = matching.rank_all_candidates(labels, catalog).collect()
         assert {(r.label, r.device_type_id, r.score, r["rank"]) for r in ranked} == want
         assert len(ranked) == len(want) and len(scored) == passes
+
+
+def test_blocks_hold_more_labels_where_only_the_best_are_kept(spark, monkeypatch):
+    from invrecon.operators import matching
+    monkeypatch.setattr(matching, "BLOCK_LABELS", 5)
+    labels = spark.range(20).selectExpr("concat('L', id) AS label")
+    types = spark.createDataFrame([(1, 0)], "id long, _type_block int")
+    for most, blocks in ((1, 4), (4, 1)):
+        sizes = [r.n for r in matching._of_block_pairs(labels, types, 1, most).applyInPandas(
+            lambda asked, held: pd.DataFrame({"n": [len(asked)]}), "n long").collect()]
+        assert sum(sizes) == 20 and len(sizes) == blocks
