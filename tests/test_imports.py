@@ -124,6 +124,14 @@ def test_access_point_import_creates_only_sites_it_needs(spark, small_dir):
     assert {r.name for r in run.new_sites.collect()} <= needed
 
 
+def test_access_point_reports_are_judged_once(spark, small_dir, monkeypatch):
+    judged, with_outcomes = [], ap_import.with_outcomes
+    monkeypatch.setattr(ap_import, "with_outcomes", lambda reports: judged.append(reports) or with_outcomes(reports))
+    ap_jobs._plan(spark, small_dir, eager=True)
+    steps = judged[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in steps and "Aggregate" not in steps    # they are read, not judged again
+
+
 @pytest.mark.parametrize("feed", ["ap", "controller"])
 def test_created_devices_without_their_address_are_logged(spark, small_dir, feed):
     jobs, plans, address = {"ap": (ap_jobs, ap_import, "ip_addr"),
