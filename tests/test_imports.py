@@ -124,6 +124,25 @@ def test_access_point_import_creates_only_sites_it_needs(spark, small_dir):
     assert {r.name for r in run.new_sites.collect()} <= needed
 
 
+def test_access_point_reports_carry_only_what_the_import_needs(spark, small_dir):
+    def element(**leaves):
+        return "<ap>" + "".join(f"<{leaf.replace('_', '-')}>{text}</{leaf.replace('_', '-')}>" for leaf, text in leaves.items()) + "</ap>"
+
+    # Made up for the test: an element that landed twice, an older poll, two elements without a name, one without leaves.
+    old = (1, "made-up-wlc", "made-up-site", 1, 0, element(name="ap1", model="made-up-model", sw_version="1"))
+    rows = [old, old, (2, "made-up-wlc", "made-up-site", 2, 0, element(name="ap1", ip_addr="192.0.2.1", sw_version="2")),
+            (2, "made-up-wlc", "made-up-site", 2, 1, element(model="made-up-model")), (2, "made-up-wlc", "made-up-site", 2, 2, element(serial="7")),
+            (2, "made-up-wlc", "made-up-site", 2, 3, element(name="ap2", model="made-up-model", site_tag_name="made-up-tag"))]
+    replies = spark.createDataFrame(rows, "reply_id long, wlc string, wlc_site string, at long, seq int, xml string").select(
+        "*", F.timestamp_seconds("at").alias("polled_at"), F.timestamp_seconds("at").alias("landed_at"))
+    run = ap_import.plan(catalog_source.load(spark, small_dir), replies, read_table(spark, small_dir, "model_mappings"),
+                         read_table(spark, small_dir, "review_decisions"))
+    assert Counter((r.ap_name, r.seq, r.ip_addr, r.outcome, r.reason) for r in run.reports.collect()) == Counter([
+        (None, 1, None, "skipped_unnamed", None), ("ap1", 0, "192.0.2.1", "rejected", "model"), ("ap2", 3, None, "rejected", "location")])
+    assert {r.label: r.n_rows for r in run.labels.collect()} == {"made-up-model": 3}
+    assert "sw_version" in run.records.columns and "sw_version" not in run.reports.columns
+
+
 def test_access_point_reports_are_judged_once(spark, small_dir, monkeypatch):
     judged, with_outcomes = [], ap_import.with_outcomes
     monkeypatch.setattr(ap_import, "with_outcomes", lambda reports: judged.append(reports) or with_outcomes(reports))
